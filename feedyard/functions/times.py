@@ -39,8 +39,23 @@ def instant(text) -> Column:
 
 
 def duration_micros(start, end) -> Column:
-    """Signed microseconds from ``start`` to ``end`` (both ``timestamp_ntz``)."""
-    return F.timestamp_diff("MICROSECOND", as_col(start), as_col(end))
+    """Signed microseconds from ``start`` to ``end`` (both ``timestamp_ntz``).
+
+    Subtracting two wall clocks gives a day-time interval that ignores the
+    session zone (``timestampdiff`` would count a daylight-saving change);
+    its fields are summed exactly as microseconds.
+    """
+    iv = as_col(end) - as_col(start)
+
+    def part(unit: str) -> Column:
+        return F.extract(F.lit(unit), iv)
+
+    return (
+        part("DAY").cast("bigint") * F.lit(MICROS_PER_DAY)
+        + part("HOUR").cast("bigint") * F.lit(MICROS_PER_HOUR)
+        + part("MINUTE").cast("bigint") * F.lit(MICROS_PER_MINUTE)
+        + (part("SECOND") * F.lit(1_000_000)).cast("bigint")
+    )
 
 
 def duration_minutes(start, end) -> Column:
