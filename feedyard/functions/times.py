@@ -73,3 +73,24 @@ def utc_date(ts) -> Column:
     return F.date_from_unix_date(
         F.floor(F.unix_micros(as_col(ts)) / F.lit(MICROS_PER_DAY)).cast("int")
     )
+
+
+def wall_clock_literal(value) -> Column:
+    """A load time as a ``timestamp_ntz`` literal, independent of the session zone.
+
+    Accepts a Column (returned as is), a naive ``datetime`` or ISO text.
+    """
+    if isinstance(value, Column):
+        return value
+    text = value.isoformat(sep=" ") if hasattr(value, "isoformat") else str(value)
+    return F.lit(text).cast("timestamp_ntz")
+
+
+def instant_literal(value) -> Column:
+    """An instant literal; naive datetimes are read as UTC."""
+    if isinstance(value, Column):
+        return value
+    if hasattr(value, "tzinfo") and value.tzinfo is None:
+        return F.lit(value.isoformat() + "Z").cast("timestamp")
+    text = value.isoformat() if hasattr(value, "isoformat") else str(value)
+    return F.lit(text).cast("timestamp")
