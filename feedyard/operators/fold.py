@@ -16,9 +16,13 @@ from pyspark.sql import functions as F
 from feedyard.schemas import ROAD_DESCRIPTIVE_FIELDS, ROAD_FROZEN_FIELDS, ROAD_VALUE_FIELDS
 
 
+def _lead(order: list[str], stamp_col: str) -> list[str]:
+    return order if stamp_col in order else [*order, stamp_col]
+
+
 def fold_full(history: DataFrame, order: list[str], stamp_col: str, key: str = "id") -> DataFrame:
     """Latest sighting per key; ``extracted_at`` is that sighting's ``stamp_col``."""
-    latest = F.max(F.struct(*order, *ROAD_VALUE_FIELDS)).alias("l")
+    latest = F.max(F.struct(*_lead(order, stamp_col), *ROAD_VALUE_FIELDS)).alias("l")
     g = history.groupBy(key).agg(latest)
     return g.select(key, *[F.col(f"l.{c}").alias(c) for c in ROAD_VALUE_FIELDS], F.col(f"l.{stamp_col}").alias("extracted_at"))
 
@@ -26,7 +30,7 @@ def fold_full(history: DataFrame, order: list[str], stamp_col: str, key: str = "
 def fold_partial(history: DataFrame, order: list[str], stamp_col: str, key: str = "id") -> DataFrame:
     """Descriptive columns and stamp from the latest sighting, the rest from the first."""
     g = history.groupBy(key).agg(
-        F.max(F.struct(*order, *ROAD_DESCRIPTIVE_FIELDS)).alias("l"),
+        F.max(F.struct(*_lead(order, stamp_col), *ROAD_DESCRIPTIVE_FIELDS)).alias("l"),
         F.min(F.struct(*order, *ROAD_FROZEN_FIELDS)).alias("f"),
     )
     return g.select(
