@@ -388,7 +388,7 @@ def run_snapshot_catalog(spark, tables_dir):
     return snapshot_catalog(_records(spark, tables_dir), read_table(spark, tables_dir, "bus_arrivals"))
 
 
-# Reference SQL (DuckDB) for the reports above.
+# DuckDB SQL stating the same results; the tests compare each report with it.
 
 _W = "WINDOW w AS (PARTITION BY id ORDER BY snapshot_ts, source_file)"
 _CHANGED = ", ".join(

@@ -209,7 +209,7 @@ def run_gold_refresh(spark, tables_dir):
     )
 
 
-# Reference SQL (DuckDB) for the loads above, with the default load time.
+# DuckDB SQL stating the same results with the default load time; the tests compare with it.
 _NOW = "TIMESTAMP '2030-03-19 00:00:00'"
 _STAMPED = f"r AS (SELECT *, {q.stamp('source_file')} AS ts FROM road_records)"
 _NEWEST_BATCH = f"""{_STAMPED},

@@ -1,4 +1,4 @@
-"""DuckDB SQL fragments shared by the reference SQL of several plans."""
+"""DuckDB SQL fragments shared by the SQL statements that check several plans."""
 
 from feedyard.functions.times import ISO_TIME
 
