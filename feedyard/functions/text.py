@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from feedyard.functions._cols import as_col
 
 LEADING_CODE = r"^\[([^\]]*)\]"
-LAST_GROUP = r"^.*\(([^()]*)\)[^()]*$"
-SECOND_LAST_GROUP = r"^.*\(([^()]*)\)[^()]*\(([^()]*)\)[^()]*$"
+LAST_GROUP = r"(?s)^.*\(([^()]*)\)[^()]*$"
+SECOND_LAST_GROUP = r"(?s)^.*\(([^()]*)\)[^()]*\(([^()]*)\)[^()]*$"
 
 
 def corridor_of(location) -> Column:

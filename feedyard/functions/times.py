@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from feedyard.functions._cols import as_col
 
 # ISO-8601 date-time with seconds, optional fraction, then Z or a +hh:mm offset.
-ISO_TIME = r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?)(Z|[+-]\d{2}:\d{2})$"
+ISO_TIME = r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?)(Z|[+-]\d{2}:\d{2})\z"
 
 MICROS_PER_MINUTE = 60_000_000
 MICROS_PER_HOUR = 3_600_000_000

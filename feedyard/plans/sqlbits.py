@@ -23,7 +23,7 @@ def corridor(c: str) -> str:
 
 
 def area(c: str) -> str:
-    pat = "^.*\\(([^()]*)\\)[^()]*$"
+    pat = "(?s)^.*\\(([^()]*)\\)[^()]*$"
     return f"(CASE WHEN regexp_matches({c}, '{pat}') THEN trim(regexp_extract({c}, '{pat}', 1)) END)"
 
 
@@ -67,7 +67,7 @@ f AS (SELECT source_file, snapshot_ts,
       FROM (SELECT DISTINCT source_file, snapshot_ts FROM r))
 """
 
-STRICT = "^\\[\\s*[+-]?(\\d+(\\.\\d*)?|\\.\\d+)\\s*,\\s*[+-]?(\\d+(\\.\\d*)?|\\.\\d+)\\s*\\]$"
+STRICT = "^\\[\\s*[+-]?(\\d+(\\.\\d*)?|\\.\\d+)\\s*,\\s*[+-]?(\\d+(\\.\\d*)?|\\.\\d+)\\s*\\]\\z"
 
 
 def strict_point_bad(p: str) -> str:
