@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedyard.session import reliable_checkpoint
+
 
 def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.select("u", "v").unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
@@ -40,9 +42,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
     direction).  Returns ``node, root``.
     """
     e = edges.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).where(F.col("u") != F.col("v")).distinct()
-    e = e.checkpoint()
+    e = reliable_checkpoint(e)
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(e)).checkpoint()
+        nxt = reliable_checkpoint(_small_star(_large_star(e)))
         same = nxt.exceptAll(e).isEmpty() and e.exceptAll(nxt).isEmpty()
         e = nxt
         if same:

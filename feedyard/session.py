@@ -44,3 +44,27 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new, empty folder for one run of ``job`` below the shared folder."""
     return f"{shared_dir(spark)}/feedyard/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread rows over at least the cluster's parallelism before heavy per-row work.
+
+    A table stored as a few large row groups scans as a few tasks; when rows
+    carry expensive work (parsing whole JSON bodies) a round-robin
+    repartition lets every core take part.  Inputs that already scan as
+    enough partitions are returned unchanged, so at scale this costs nothing.
+    """
+    n = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(n) if df.rdd.getNumPartitions() < n else df
+
+
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """``df.checkpoint()`` into the shared folder, cutting lineage for later steps.
+
+    The SparkContext's checkpoint folder is taken from ``spark.checkpoint.dir``
+    when it has none yet.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(f"{shared_dir(df.sparkSession)}/checkpoints")
+    return df.checkpoint()

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedyard.session import spread
+
 ROAD_ENDPOINT = "road/disruption"
 BUS_ENDPOINT = r"^line/[^/]+/arrivals$"
 
@@ -28,7 +30,7 @@ def with_document(responses: DataFrame) -> DataFrame:
     and ``elements`` (its array of elements, null unless it is an array)."""
     ok = (F.col("http_status") == 200) & F.col("body").isNotNull()
     doc = F.when(ok, F.try_parse_json("body"))
-    return responses.withColumn("doc", doc).withColumn(
+    return spread(responses).withColumn("doc", doc).withColumn(
         "elements", F.try_variant_get(F.col("doc"), "$", "array<variant>")
     )
 
@@ -124,6 +126,29 @@ def leaves(objects: DataFrame, keys: list[str], max_depth: int = 64) -> DataFram
     return out
 
 
+def repeated_ids(elements: Column) -> Column:
+    """Within one array: distinct ids occurring in more than one element, plus one
+    when more than one element has no id (or a null id).
+
+    Computed inside the row by sorting the ids, so no shuffle is needed.
+    """
+    ids = F.transform(elements, lambda x: F.try_variant_get(x, "$.id", "string"))
+    present = F.array_sort(F.filter(ids, lambda x: x.isNotNull()))
+    n = F.size(present)
+    repeats = F.when(
+        n > 1,
+        F.filter(
+            F.transform(
+                F.sequence(F.lit(1), n - 1),
+                lambda i: F.when(F.get(present, i) == F.get(present, i - 1), F.get(present, i)),
+            ),
+            lambda x: x.isNotNull(),
+        ),
+    ).otherwise(F.array().cast("array<string>"))
+    missing = F.size(F.filter(ids, lambda x: x.isNull()))
+    return (F.size(F.array_distinct(repeats)) + F.when(missing > 1, 1).otherwise(0)).cast("int")
+
+
 def health(responses: DataFrame) -> DataFrame:
     """Classify each response: failed, invalid, not_array, empty or ok."""
     d = with_document(responses)

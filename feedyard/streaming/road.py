@@ -19,15 +19,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from feedyard.operators import fold, merge
 from feedyard.operators.checks import rejected_batches
 from feedyard.plans.silver import counted
-from feedyard.schemas import ROAD_FIELDS, ROAD_RECORD, SILVER, SILVER_COLUMNS
-
-# The stored stream table: silver plus the file that last wrote each row.
-STREAM_TABLE = T.StructType(list(SILVER.fields) + [T.StructField("_source_file", T.StringType())])
+from feedyard.schemas import ROAD_FIELDS, ROAD_RECORD, SILVER_COLUMNS
 from feedyard.storage import VersionedTable
 from feedyard.streaming.landing import landed_stream, run_available
 
@@ -41,13 +37,23 @@ def _split(batch: DataFrame, out: str, batch_id: int) -> DataFrame:
     return batch.join(rejected.select("source_file"), "source_file", "left_anti")
 
 
-def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out: str, policy: str) -> None:
-    """Apply one micro-batch of landed rows to ``<out>/table`` as version ``batch_id + 1``."""
+def _initial(current: DataFrame) -> DataFrame:
+    return current.select(*SILVER_COLUMNS).withColumn("_source_file", F.lit(None).cast("string"))
+
+
+def apply_batch(
+    spark: SparkSession, batch: DataFrame, batch_id: int, out: str, policy: str, current: DataFrame
+) -> None:
+    """Apply one micro-batch of landed rows to ``<out>/table`` as version ``batch_id``.
+
+    The batch reads the newest version below its own, or the starting table
+    for the first batch, so a replayed batch produces the same version.
+    """
     table = VersionedTable(spark, f"{out}/table")
     batch = batch.persist()
     try:
         accepted = _split(batch, out, batch_id)
-        base = table.read(before=batch_id + 1)
+        base = table.read_or(_initial(current), before=batch_id)
         if policy == "arrival":
             folded = fold.fold_full(accepted, ARRIVAL, "snapshot_ts")
             merged = merge.upsert_full(base.drop("_source_file"), folded.select(*SILVER_COLUMNS), F.col("extracted_at"))
@@ -60,7 +66,7 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out: str,
             merged = _latest_poll_merge(base, accepted)
         else:
             raise ValueError(f"unknown policy {policy}")
-        table.write(merged.select(*SILVER_COLUMNS, "_source_file"), batch_id + 1)
+        table.write(merged.select(*SILVER_COLUMNS, "_source_file"), batch_id)
     finally:
         batch.unpersist()
 
@@ -104,13 +110,10 @@ def road_stream(
     checkpoint.
     """
     table = VersionedTable(spark, f"{out}/table")
-    table.ensure(
-        STREAM_TABLE, current.withColumn("_source_file", F.lit(None).cast("string"))
-    )
     stream = landed_stream(spark, landing, ROAD_RECORD, source_prefix, files_per_batch)
-    writer = stream.writeStream.foreachBatch(lambda df, i: apply_batch(spark, df, i, out, policy))
+    writer = stream.writeStream.foreachBatch(lambda df, i: apply_batch(spark, df, i, out, policy, current))
     run_available(writer, f"{out}/checkpoint")
-    return table.read().select(*SILVER_COLUMNS)
+    return table.read_or(_initial(current)).select(*SILVER_COLUMNS)
 
 
 def _contributions(rows: DataFrame, sign: int) -> DataFrame:
@@ -135,7 +138,7 @@ def summary_view(state: DataFrame) -> DataFrame:
     )
 
 
-def apply_batch_with_summary(spark: SparkSession, batch: DataFrame, batch_id: int, out: str) -> None:
+def apply_batch_with_summary(spark: SparkSession, batch: DataFrame, batch_id: int, out: str, current: DataFrame) -> None:
     """Full upsert of a batch plus an incremental update of the daily summary.
 
     Only ids touched by the batch change the summary: their previous rows
@@ -147,18 +150,18 @@ def apply_batch_with_summary(spark: SparkSession, batch: DataFrame, batch_id: in
     batch = batch.persist()
     try:
         accepted = _split(batch, out, batch_id)
-        base = table.read(before=batch_id + 1).drop("_source_file")
+        base = table.read_or(_initial(current), before=batch_id).drop("_source_file")
         folded = fold.fold_full(accepted, ARRIVAL, "snapshot_ts").select(*SILVER_COLUMNS)
         merged = merge.upsert_full(base, folded, F.col("extracted_at"))
         touched = folded.select("id")
         before = base.join(touched, "id", "left_semi")
         after = folded
         delta = _contributions(before, -1).unionByName(_contributions(after, 1))
-        state = summary.read(before=batch_id + 1).unionByName(delta).groupBy(*KEYS).agg(
+        state = summary.read_or(summary_state(current), before=batch_id).unionByName(delta).groupBy(*KEYS).agg(
             F.sum("n").alias("n"), F.sum("sum_us").alias("sum_us")
         ).where(F.col("n") != 0)
-        table.write(merged.withColumn("_source_file", F.lit(None).cast("string")), batch_id + 1)
-        summary.write(state, batch_id + 1)
+        table.write(merged.withColumn("_source_file", F.lit(None).cast("string")), batch_id)
+        summary.write(state, batch_id)
     finally:
         batch.unpersist()
 
@@ -172,17 +175,11 @@ def daily_stats_stream(
     source_prefix: str = "landing/road/",
 ) -> DataFrame:
     """Stream road files into the current-state table, keeping the daily summary current."""
-    table = VersionedTable(spark, f"{out}/table")
-    table.ensure(
-        STREAM_TABLE, current.withColumn("_source_file", F.lit(None).cast("string"))
-    )
     summary = VersionedTable(spark, f"{out}/summary")
-    if not summary.exists():
-        summary.write(summary_state(table.read(version=0)), 0)
     stream = landed_stream(spark, landing, ROAD_RECORD, source_prefix, files_per_batch)
-    writer = stream.writeStream.foreachBatch(lambda df, i: apply_batch_with_summary(spark, df, i, out))
+    writer = stream.writeStream.foreachBatch(lambda df, i: apply_batch_with_summary(spark, df, i, out, current))
     run_available(writer, f"{out}/checkpoint")
-    return summary_view(summary.read())
+    return summary_view(summary.read_or(summary_state(current)))
 
 
 REASONS = [
