@@ -33,3 +33,11 @@ def test_vehicles_per_line_within_five_percent(spark, request, where):
     for line, n, v in exact:
         assert got[line][0] == n
         assert abs(got[line][1] - v) <= 0.05 * v
+
+
+def test_expand_copies_repeats_each_row_exactly(spark):
+    df = spark.createDataFrame([("a", 1), ("b", 7), ("c", 250_001)], "k string, n long")
+    out = bus.expand_copies(df, "n", chunk=100_000)
+    got = {r["k"]: r["c"] for r in out.groupBy("k").count().withColumnRenamed("count", "c").collect()}
+    assert got == {"a": 1, "b": 7, "c": 250_001}
+    assert out.columns == ["k"]
