@@ -139,6 +139,48 @@ def bus_prediction_spread(bus: DataFrame) -> DataFrame:
     )
 
 
+SHIFT_LIMIT_SECONDS = 120
+
+
+def bus_stop_reliability(bus: DataFrame, limit_seconds: int = SHIFT_LIMIT_SECONDS) -> DataFrame:
+    """How often predicted arrivals at a stop jump between consecutive snapshots.
+
+    For each vehicle, stop and line the earliest prediction of every file is
+    compared with the one of the previous file predicting it (poll order,
+    ties by name).  Per stop and line: vehicles followed over at least two
+    files, pairs compared, unstable pairs (the arrival moved by more than
+    ``limit_seconds``), their share and the mean absolute shift.  The window
+    is partitioned by vehicle, stop and line, so it grows with the number
+    of snapshots only.
+    """
+    per_file = (
+        predicted(bus, *TRIPLE)
+        .groupBy(*TRIPLE, "source_file")
+        .agg(F.min("timeToStation").alias("t"))
+        .withColumn("ts", snapshot_ts("source_file"))
+        .withColumn("pred", plus_seconds(F.col("ts"), F.col("t")))
+    )
+    w = Window.partitionBy(*TRIPLE).orderBy("ts", "source_file")
+    shifts = per_file.select(
+        *TRIPLE,
+        (duration_micros(F.lag("pred").over(w), F.col("pred")) / 1_000_000).alias("shift"),
+    ).where(F.col("shift").isNotNull())
+    g = shifts.groupBy("stationName", "lineId").agg(
+        F.count_distinct("vehicleId").alias("vehicles"),
+        F.count(F.lit(1)).alias("pairs"),
+        F.count(F.when(F.abs("shift") > limit_seconds, 1)).alias("unstable"),
+        F.avg(F.abs("shift")).alias("mean_abs_shift_seconds"),
+    )
+    return g.select(
+        "stationName", "lineId", "vehicles", "pairs", "unstable",
+        (F.col("unstable") / F.col("pairs")).alias("unstable_share"), "mean_abs_shift_seconds",
+    )
+
+
+def run_bus_stop_reliability(spark, tables_dir):
+    return bus_stop_reliability(_bus(spark, tables_dir))
+
+
 def vehicles_per_line_approx(bus: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Exact predictions and a HyperLogLog++ estimate of distinct vehicles per line."""
     return bus.groupBy("lineId").agg(
@@ -293,3 +335,19 @@ SELECT source_file, landed_at, vehicleId, stationName, lineId, lineName, directi
 FROM bus_arrivals
 QUALIFY len(reasons) > 0
 """
+
+BUS_STOP_RELIABILITY_SQL = f"""
+WITH p AS (SELECT vehicleId, stationName, lineId, source_file, {q.stamp('source_file')} AS ts,
+                  epoch({q.stamp('source_file')}) + min(timeToStation) AS pred
+           FROM bus_arrivals
+           WHERE vehicleId IS NOT NULL AND stationName IS NOT NULL AND lineId IS NOT NULL AND {_OK}
+           GROUP BY vehicleId, stationName, lineId, source_file),
+s AS (SELECT vehicleId, stationName, lineId,
+             pred - lag(pred) OVER (PARTITION BY vehicleId, stationName, lineId ORDER BY ts, source_file) AS shift
+      FROM p)
+SELECT stationName, lineId, count(DISTINCT vehicleId) AS vehicles, count(*) AS pairs,
+       count(*) FILTER (WHERE abs(shift) > 120) AS unstable,
+       count(*) FILTER (WHERE abs(shift) > 120) / count(*) AS unstable_share,
+       avg(abs(shift)) AS mean_abs_shift_seconds
+FROM s WHERE shift IS NOT NULL GROUP BY 1, 2
+"""

@@ -12,6 +12,7 @@ CASES = [
     (bus.run_bus_latest_predictions, bus.BUS_LATEST_PREDICTIONS_SQL),
     (bus.run_bus_prediction_spread, bus.BUS_PREDICTION_SPREAD_SQL),
     (bus.run_validate_bus_records, bus.VALIDATE_BUS_RECORDS_SQL),
+    (bus.run_bus_stop_reliability, bus.BUS_STOP_RELIABILITY_SQL),
 ]
 
 
