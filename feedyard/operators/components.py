@@ -45,7 +45,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
     e = reliable_checkpoint(e)
     for _ in range(max_rounds):
         nxt = reliable_checkpoint(_small_star(_large_star(e)))
-        same = nxt.exceptAll(e).isEmpty() and e.exceptAll(nxt).isEmpty()
+        same = nxt.exceptAll(e).unionByName(e.exceptAll(nxt)).isEmpty()
         e = nxt
         if same:
             break

@@ -12,6 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -67,4 +68,10 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     sc = df.sparkSession.sparkContext
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(f"{shared_dir(df.sparkSession)}/checkpoints")
-    return df.checkpoint()
+    # Checkpointing computes its input once for the action and once more to
+    # write it; keeping the rows for that moment avoids the second pass.
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint()
+    finally:
+        cached.unpersist()
