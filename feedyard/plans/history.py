@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from feedyard.functions import corridor_of, duration_hours, is_valid_time, snapshot_ts, wall_clock
+from feedyard.functions import corridor_of, duration_hours, snapshot_ts, wall_clock
 from feedyard.functions import strict_point_ok, text_length
 from feedyard.operators.checks import key_violations as _key_violations
 from feedyard.operators.ordering import file_catalog, later_min, newest_file, number_files

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from feedyard.plans import feeds
-from tests.compare import assert_same, close, norm, rows_of_spark
+from tests.compare import assert_same, close, norm
 
 CASES = [
     (feeds.run_road_payload_records, feeds.ROAD_PAYLOAD_RECORDS_SQL),

@@ -1,8 +1,6 @@
 """Snapshot history reports, checked against DuckDB SQL."""
 
-import duckdb
 import pytest
-from pyspark.sql import functions as F
 
 from feedyard.plans import history
 from tests.compare import assert_same, duck

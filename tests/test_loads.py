@@ -6,7 +6,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from feedyard.operators import fold, merge
+from feedyard.operators import merge
 from feedyard.plans import loads
 from feedyard.schemas import SILVER
 from tests.compare import assert_same, rows_of_spark

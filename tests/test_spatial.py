@@ -5,7 +5,6 @@ import math
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from feedyard.plans import spatial
 from tests.compare import assert_same
