@@ -1,7 +1,7 @@
 """Distance joins on the sphere without cross joins.
 
-Positions are mapped to points on a sphere of the Earth's mean radius and
-bucketed into cubes of side ``radius_m``.  Two positions within
+Positions are mapped to points on a sphere of the Earth's mean radius and,
+for pair searches, bucketed into cubes of side ``radius_m``.  Two positions within
 ``radius_m`` metres along the surface are closer than that in a straight
 line, so they fall in the same or an adjacent cube: an equi-join on the cube
 key against the 27 neighbouring cubes of the other side finds every
@@ -13,6 +13,7 @@ table.
 from __future__ import annotations
 
 import itertools
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -62,3 +63,93 @@ def pairs_within(points: DataFrame, key: str, lon: str, lat: str, radius_m: floa
     )
     d = haversine_m("lon_a", "lat_a", "lon_b", "lat_b")
     return j.withColumn("distance_m", d).where(F.col("distance_m") <= radius_m).drop("_cx", "_cy", "_cz", "_px", "_py", "_pz")
+
+
+def chord_limit(radius_m: float) -> float:
+    """Straight-line distance on the sphere matching ``radius_m`` along the surface."""
+    return 2 * EARTH_RADIUS_M * math.sin(radius_m / (2 * EARTH_RADIUS_M))
+
+
+def _xyz(lon: str, lat: str):
+    phi, lmb = F.radians(F.col(lat)), F.radians(F.col(lon))
+    r = F.lit(EARTH_RADIUS_M)
+    return r * F.cos(phi) * F.cos(lmb), r * F.cos(phi) * F.sin(lmb), r * F.sin(phi)
+
+
+def cell_links(points: DataFrame, key: str, lon: str, lat: str, radius_m: float) -> tuple[DataFrame, DataFrame]:
+    """Links that connect every pair of points within ``radius_m``, without comparing all pairs.
+
+    Points go into cubes small enough that any two points of a cube are
+    within ``radius_m``, so a cube is one connected group: ``members`` maps
+    each point to its cube's least key.  Neighbouring cubes are compared by
+    the bounding boxes of their points: when even the farthest points are
+    within reach the cubes are linked, when even the nearest are out of reach
+    they are not, and only the remaining pairs of cubes compare their points
+    with the exact haversine distance.  A hot spot with many points in a few
+    cubes therefore costs work linear in its points.  Returns ``(members,
+    links)`` with ``members(key, cube_key)`` and ``links(u, v)`` between cube
+    keys.
+    """
+    limit = chord_limit(radius_m)
+    margin = 1e-6
+    side = (limit - 2 * margin) / math.sqrt(3.0)
+    reach = math.ceil(limit / side)
+    x, y, z = _xyz(lon, lat)
+    p = points.select(key, lon, lat, x.alias("_x"), y.alias("_y"), z.alias("_z"))
+    p = p.select(
+        "*",
+        F.floor(F.col("_x") / side).alias("_cx"),
+        F.floor(F.col("_y") / side).alias("_cy"),
+        F.floor(F.col("_z") / side).alias("_cz"),
+    )
+    cube = ["_cx", "_cy", "_cz"]
+    cubes = p.groupBy(*cube).agg(
+        F.min(key).alias("cube_key"),
+        *[F.min(c).alias(f"{c}_lo") for c in ("_x", "_y", "_z")],
+        *[F.max(c).alias(f"{c}_hi") for c in ("_x", "_y", "_z")],
+    )
+    members = p.join(cubes.select(*cube, "cube_key"), cube).select(key, "cube_key", lon, lat, *cube)
+
+    offsets = [
+        (dx, dy, dz)
+        for dx in range(-reach, reach + 1)
+        for dy in range(-reach, reach + 1)
+        for dz in range(-reach, reach + 1)
+        if (dx, dy, dz) > (0, 0, 0)
+    ]
+    shift = F.explode(F.array(*[F.struct(F.lit(a).alias("dx"), F.lit(b).alias("dy"), F.lit(c).alias("dz")) for a, b, c in offsets]))
+    a = cubes.select(*[F.col(c).alias(f"a{c}") for c in cubes.columns])
+    b = cubes.select(*[F.col(c).alias(f"b{c}") for c in cubes.columns])
+    probe = a.select("*", shift.alias("o")).select(
+        "*",
+        (F.col("a_cx") + F.col("o.dx")).alias("_tx"),
+        (F.col("a_cy") + F.col("o.dy")).alias("_ty"),
+        (F.col("a_cz") + F.col("o.dz")).alias("_tz"),
+    )
+    pairs = probe.join(b, (F.col("_tx") == F.col("b_cx")) & (F.col("_ty") == F.col("b_cy")) & (F.col("_tz") == F.col("b_cz")))
+
+    def axis(c: str):
+        far = F.greatest(F.abs(F.col(f"a{c}_hi") - F.col(f"b{c}_lo")), F.abs(F.col(f"b{c}_hi") - F.col(f"a{c}_lo")))
+        near = F.greatest(F.lit(0.0), F.col(f"b{c}_lo") - F.col(f"a{c}_hi"), F.col(f"a{c}_lo") - F.col(f"b{c}_hi"))
+        return far, near
+
+    parts = [axis(c) for c in ("_x", "_y", "_z")]
+    farthest = F.sqrt(sum(f * f for f, _ in parts))
+    nearest = F.sqrt(sum(n * n for _, n in parts))
+    classified = pairs.select(
+        F.col("acube_key").alias("u"),
+        F.col("bcube_key").alias("v"),
+        F.when(farthest <= limit - margin, "link").when(nearest > limit + margin, "none").otherwise("check").alias("kind"),
+    )
+    sure = classified.where(F.col("kind") == "link").select("u", "v")
+    unsure = classified.where(F.col("kind") == "check").select("u", "v")
+    ma = members.select(F.col("cube_key").alias("u"), F.col(lon).alias("lon_a"), F.col(lat).alias("lat_a"))
+    mb = members.select(F.col("cube_key").alias("v"), F.col(lon).alias("lon_b"), F.col(lat).alias("lat_b"))
+    checked = (
+        unsure.join(ma, "u")
+        .join(mb, "v")
+        .where(haversine_m("lon_a", "lat_a", "lon_b", "lat_b") <= radius_m)
+        .select("u", "v")
+        .distinct()
+    )
+    return members.select(key, "cube_key"), sure.unionByName(checked)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from feedyard.functions import position, wall_clock
 from feedyard.functions.times import MICROS_PER_HOUR, duration_micros
 from feedyard.operators.components import connected_components
-from feedyard.operators.spatial import pairs_within
+from feedyard.operators.spatial import cell_links, pairs_within
 from feedyard.session import read_table
 
 LINK_M = 25.0
@@ -26,17 +26,17 @@ def positions(silver: DataFrame) -> DataFrame:
 def disruption_clusters(silver: DataFrame, link_m: float = LINK_M) -> DataFrame:
     """Clusters of positions chained within ``link_m`` metres; id, cluster_id, cluster_size.
 
-    Rows at the same position are merged first (they are linked at distance
-    zero), so a hot location counts once in the pair search; candidate pairs
-    of distinct positions come from the cube join and components from the
-    star-contraction algorithm.  ``cluster_id`` is the least id of the
-    cluster.
+    Positions are grouped into small cubes whose points are all within
+    ``link_m`` of each other; neighbouring cubes are linked from their
+    bounding boxes, comparing points only where the boxes leave it open
+    (see :func:`~feedyard.operators.spatial.cell_links`).  Components of the
+    cube graph come from the star-contraction algorithm.  ``cluster_id`` is
+    the least id of the cluster.
     """
     p = positions(silver).select("id", "lon", "lat")
-    nodes = p.groupBy("lon", "lat").agg(F.min("id").alias("node"))
-    links = pairs_within(nodes, "node", "lon", "lat", link_m).select(F.col("key_a").alias("u"), F.col("key_b").alias("v"))
-    comp = connected_components(nodes.select("node"), links)
-    member = p.join(nodes, ["lon", "lat"]).join(comp, "node").select("id", F.col("root").alias("cluster_id"))
+    members, links = cell_links(p, "id", "lon", "lat", link_m)
+    comp = connected_components(members.select(F.col("cube_key").alias("node")).distinct(), links)
+    member = members.join(comp, members["cube_key"] == comp["node"]).select("id", F.col("root").alias("cluster_id"))
     sizes = member.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
     return member.join(sizes, "cluster_id").select("id", "cluster_id", "cluster_size")
 

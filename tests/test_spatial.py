@@ -95,3 +95,17 @@ def test_kmeans_centres_are_weighted_means_of_their_points(spark, sf001):
         s[2] += w
     for k, (sx, sy, sw) in sums.items():
         assert abs(sx / sw - cs[k][0]) < 1e-3 and abs(sy / sw - cs[k][1]) < 1e-3
+
+
+def test_clusters_at_a_hot_spot_and_across_cube_borders(spark):
+    # Invented positions: a dense spot of 300 points within a few metres,
+    # one point 20 m away from its edge, one 40 m away.
+    rows = []
+    for i in range(300):
+        rows.append((f"H{i:03d}", f"[{0.0 + (i % 17) * 1e-6:.6f},{51.5 + (i // 17) * 1e-6:.6f}]"))
+    rows.append(("N", f"[0.0,{51.5 + 16e-6 + 20 / 111195.0:.7f}]"))
+    rows.append(("F", f"[0.0,{51.5 - 40 / 111195.0:.7f}]"))
+    df = spark.createDataFrame(rows, "id string, point string")
+    got = {r["id"]: (r["cluster_id"], r["cluster_size"]) for r in spatial.disruption_clusters(df).collect()}
+    assert got["N"] == ("H000", 301) and got["H299"] == ("H000", 301)
+    assert got["F"] == ("F", 1)
