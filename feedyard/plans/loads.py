@@ -177,7 +177,8 @@ def gold_refresh(spark: SparkSession, silver: DataFrame, gold_dir: str, now=DEFA
     """
     table = VersionedTable(spark, f"{gold_dir}/table")
     table.ensure(GOLD, initial)
-    gold = table.read()
+    # Rows with equal keys are exact copies of each other; keep one.
+    gold = table.read().dropDuplicates()
     candidates = silver.where(
         F.col("startDateTime").isNotNull() & F.col("endDateTime").isNotNull() & (F.col("startDateTime") != "")
     )
@@ -187,7 +188,8 @@ def gold_refresh(spark: SparkSession, silver: DataFrame, gold_dir: str, now=DEFA
         | F.col("category").isNull()
         | F.col("severity").isNull()
     )
-    rejected.write.mode("overwrite").parquet(f"{gold_dir}/_rejected_rows/now={now:%Y%m%dT%H%M%S}")
+    label = now.strftime("%Y%m%dT%H%M%S") if hasattr(now, "strftime") else "".join(ch for ch in str(now) if ch.isalnum())
+    rejected.write.mode("overwrite").parquet(f"{gold_dir}/_rejected_rows/now={label}")
     stats = silver_plans.daily_stats(candidates)
     merged = merge.upsert_aggregate(gold, stats, now).select(*GOLD_COLUMNS)
     bad = merged.groupBy("report_date", "category", "severity").agg(F.count(F.lit(1)).alias("n")).where(
@@ -284,7 +286,7 @@ WITH s AS (
   FROM disruptions_current
   WHERE {_G_T} IS NOT NULL AND {_G_E} IS NOT NULL AND category IS NOT NULL AND severity IS NOT NULL
   GROUP BY 1, 2, 3)
-SELECT g.* FROM daily_road_stats g
+SELECT g.* FROM (SELECT DISTINCT * FROM daily_road_stats) g
 WHERE NOT EXISTS (SELECT 1 FROM s WHERE s.report_date = g.report_date AND s.category = g.category
                   AND s.severity = g.severity)
 UNION ALL

@@ -95,3 +95,29 @@ def test_fold_equals_sequential_upserts_on_real_history(spark, sf001):
         ts = snap.select("snapshot_ts").first()["snapshot_ts"]
         table = merge.upsert_full(table, snap.select(*SILVER.fieldNames()[:-1]), ts)
     assert rows_of_spark(table) == rows_of_spark(loads.fold_snapshots(part))
+
+
+def test_gold_refresh_keeps_one_row_per_key_when_summary_has_copies(spark):
+    import datetime as dt
+
+    from feedyard.schemas import GOLD
+    from feedyard.session import run_dir
+
+    old = dt.datetime(2029, 1, 1)
+    gold = spark.createDataFrame(
+        [(dt.date(2029, 1, 1), "Works", "Minimal", 3, 1.5, old)] * 2
+        + [(dt.date(2030, 1, 1), "Works", "Minimal", 9, 9.0, old)],
+        GOLD,
+    )
+    silver = spark.createDataFrame(
+        [("A", "Works", "Minimal", "l", "c", "2030-01-01T00:00:00Z", "2030-01-01T02:00:00Z", None, None, old),
+         ("B", None, "Minimal", "l", "c", "2030-01-01T00:00:00Z", "2030-01-01T02:00:00Z", None, None, old),
+         ("C", "Works", "Minimal", "l", "c", "TBC", "2030-01-01T02:00:00Z", None, None, old)],
+        SILVER,
+    )
+    now = dt.datetime(2030, 3, 19)
+    out = loads.gold_refresh(spark, silver, run_dir(spark, "test-gold"), now, initial=gold)
+    rows = sorted((r["report_date"], r["total_disruptions"], r["avg_duration_hours"], r["last_updated"]) for r in out.collect())
+    assert rows == [(dt.date(2029, 1, 1), 3, 1.5, old), (dt.date(2030, 1, 1), 1, 2.0, now)]
+    again = loads.gold_refresh(spark, silver, run_dir(spark, "test-gold-2"), now, initial=out)
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, out.collect()))
