@@ -43,11 +43,14 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
     """
     e = edges.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).where(F.col("u") != F.col("v")).distinct()
     e = reliable_checkpoint(e)
+    if e.isEmpty():
+        return nodes.select("node", F.col("node").alias("root"))
     for _ in range(max_rounds):
-        nxt = reliable_checkpoint(_small_star(_large_star(e)))
-        same = nxt.exceptAll(e).unionByName(e.exceptAll(nxt)).isEmpty()
-        e = nxt
-        if same:
+        e = reliable_checkpoint(_small_star(_large_star(e)))
+        # Small-star edges point from a node to a smaller one.  When no node
+        # is both pointed to and pointing, the edges form stars; each star is
+        # a whole component centred on its least node, so the work is done.
+        if e.select("v").intersect(e.select("u")).isEmpty():
             break
     else:
         raise RuntimeError("connected components did not converge")

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedyard.functions.points import EARTH_RADIUS_M, haversine_m
+from feedyard.session import reliable_checkpoint
 
 NEIGHBOURS = list(itertools.product((-1, 0, 1), repeat=3))
 
@@ -108,7 +109,9 @@ def cell_links(points: DataFrame, key: str, lon: str, lat: str, radius_m: float)
         *[F.min(c).alias(f"{c}_lo") for c in ("_x", "_y", "_z")],
         *[F.max(c).alias(f"{c}_hi") for c in ("_x", "_y", "_z")],
     )
-    members = p.join(cubes.select(*cube, "cube_key"), cube).select(key, "cube_key", lon, lat, *cube)
+    members = reliable_checkpoint(
+        p.join(cubes.select(*cube, "cube_key"), cube).select(key, "cube_key", lon, lat, *cube)
+    )
 
     offsets = [
         (dx, dy, dz)
