@@ -1,7 +1,7 @@
 """Keeping the road tables current: upserts, folds, refreshes and landing.
 
-Every job writes below an output folder it is given and returns what it
-wrote, read back.  Tables are :class:`~feedyard.storage.VersionedTable`
+Upserts and folds return DataFrames; jobs that write do so below an output
+folder they are given and return what they wrote, read back.  Tables are :class:`~feedyard.storage.VersionedTable`
 folders, so a rejected batch leaves the previous version in place and a
 rerun rewrites the same versions.
 """
@@ -38,11 +38,9 @@ def stamped(records: DataFrame) -> DataFrame:
 
 
 def _has_key_faults(batch: DataFrame) -> bool:
-    """True when the batch holds a null id or an id twice (one small aggregate)."""
-    row = batch.groupBy("id").agg(F.count(F.lit(1)).alias("n")).where(
-        F.col("id").isNull() | (F.col("n") > 1)
-    ).limit(1).count()
-    return row > 0
+    """True when the batch holds a null id or an id twice."""
+    faults = batch.groupBy("id").agg(F.count(F.lit(1)).alias("n")).where(F.col("id").isNull() | (F.col("n") > 1))
+    return not faults.isEmpty()
 
 
 def newest_snapshot(records: DataFrame) -> DataFrame:
