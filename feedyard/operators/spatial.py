@@ -39,31 +39,51 @@ def pairs_within(points: DataFrame, key: str, lon: str, lat: str, radius_m: floa
     """All pairs ``key_a < key_b`` within ``radius_m`` metres, with ``distance_m``.
 
     ``points`` must hold one row per key; other columns are carried with
-    ``_a``/``_b`` suffixes.
+    ``_a``/``_b`` suffixes.  Each point probes its own cube and 13 of its 26
+    neighbours (one of each opposite pair), so every pair of cubes is joined
+    once; pairs found across cubes are put in key order afterwards.
     """
     cols = [c for c in points.columns if c not in (key, lon, lat)]
     base = with_cube(points, lon, lat, radius_m)
     home = base.select(
-        F.col(key).alias("key_a"), F.col(lon).alias("lon_a"), F.col(lat).alias("lat_a"),
-        *[F.col(c).alias(f"{c}_a") for c in cols], "_cx", "_cy", "_cz",
+        F.col(key).alias("h_key"), F.col(lon).alias("h_lon"), F.col(lat).alias("h_lat"),
+        *[F.col(c).alias(f"h_{c}") for c in cols], "_cx", "_cy", "_cz",
     )
-    offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"), F.lit(dz).alias("dz")) for dx, dy, dz in NEIGHBOURS])
+    half = [o for o in NEIGHBOURS if o >= (0, 0, 0)]
+    offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"), F.lit(dz).alias("dz")) for dx, dy, dz in half])
     probe = base.select(
-        F.col(key).alias("key_b"), F.col(lon).alias("lon_b"), F.col(lat).alias("lat_b"),
-        *[F.col(c).alias(f"{c}_b") for c in cols], "_cx", "_cy", "_cz", F.explode(offsets).alias("o"),
+        F.col(key).alias("p_key"), F.col(lon).alias("p_lon"), F.col(lat).alias("p_lat"),
+        *[F.col(c).alias(f"p_{c}") for c in cols], "_cx", "_cy", "_cz", F.explode(offsets).alias("o"),
     ).select(
         "*",
         (F.col("_cx") + F.col("o.dx")).alias("_px"),
         (F.col("_cy") + F.col("o.dy")).alias("_py"),
         (F.col("_cz") + F.col("o.dz")).alias("_pz"),
+        ((F.col("o.dx") == 0) & (F.col("o.dy") == 0) & (F.col("o.dz") == 0)).alias("_same"),
     ).drop("_cx", "_cy", "_cz", "o")
     j = home.join(
         probe,
         (home["_cx"] == probe["_px"]) & (home["_cy"] == probe["_py"]) & (home["_cz"] == probe["_pz"])
-        & (home["key_a"] < probe["key_b"]),
+        & (~probe["_same"] | (home["h_key"] < probe["p_key"])),
+    )
+    j = j.where(F.col("h_key") != F.col("p_key"))
+    first = F.col("h_key") < F.col("p_key")
+
+    def pick(a: str, b: str):
+        return F.when(first, F.col(a)).otherwise(F.col(b))
+
+    out = j.select(
+        pick("h_key", "p_key").alias("key_a"),
+        pick("p_key", "h_key").alias("key_b"),
+        pick("h_lon", "p_lon").alias("lon_a"),
+        pick("h_lat", "p_lat").alias("lat_a"),
+        pick("p_lon", "h_lon").alias("lon_b"),
+        pick("p_lat", "h_lat").alias("lat_b"),
+        *[pick(f"h_{c}", f"p_{c}").alias(f"{c}_a") for c in cols],
+        *[pick(f"p_{c}", f"h_{c}").alias(f"{c}_b") for c in cols],
     )
     d = haversine_m("lon_a", "lat_a", "lon_b", "lat_b")
-    return j.withColumn("distance_m", d).where(F.col("distance_m") <= radius_m).drop("_cx", "_cy", "_cz", "_px", "_py", "_pz")
+    return out.withColumn("distance_m", d).where(F.col("distance_m") <= radius_m)
 
 
 def chord_limit(radius_m: float) -> float:

@@ -109,3 +109,73 @@ def test_clusters_at_a_hot_spot_and_across_cube_borders(spark):
     got = {r["id"]: (r["cluster_id"], r["cluster_size"]) for r in spatial.disruption_clusters(df).collect()}
     assert got["N"] == ("H000", 301) and got["H299"] == ("H000", 301)
     assert got["F"] == ("F", 1)
+
+
+def test_pairs_match_brute_force_on_dense_invented_points(spark):
+    import random
+
+    rng = random.Random(7)
+    # Invented disruptions: 250 points within about 120 m, random day-long windows.
+    rows = []
+    for i in range(250):
+        lon = -0.1 + rng.uniform(0, 0.0017)
+        lat = 51.5 + rng.uniform(0, 0.0011)
+        start = rng.randrange(0, 240)
+        length = rng.randrange(1, 48)
+        s = f"2030-01-{1 + start // 24:02d}T{start % 24:02d}:00:00Z"
+        e_h = start + length
+        e = f"2030-01-{1 + e_h // 24:02d}T{e_h % 24:02d}:00:00Z"
+        rows.append((f"P{i:03d}", f"[{lon:.6f},{lat:.6f}]", s, e))
+    rows.append(("DUP", rows[0][1], rows[0][2], rows[0][3]))
+    df = spark.createDataFrame(rows, "id string, point string, startDateTime string, endDateTime string")
+    got = {(r["id_a"], r["id_b"]): (r["distance_m"], r["overlap_hours"]) for r in spatial.overlapping_nearby_pairs(df).collect()}
+
+    import datetime as dt
+
+    def t(x):
+        return dt.datetime.strptime(x, "%Y-%m-%dT%H:%M:%SZ")
+
+    want = {}
+    for a in rows:
+        for b in rows:
+            if a[0] >= b[0]:
+                continue
+            d = _hav(_pos(a[1]), _pos(b[1]))
+            sa, ea, sb, eb = t(a[2]), t(a[3]), t(b[2]), t(b[3])
+            if d <= 25 and sa < eb and sb < ea:
+                want[(a[0], b[0])] = (d, (min(ea, eb) - max(sa, sb)).total_seconds() / 3600)
+    assert len(want) > 100
+    assert set(got) == set(want)
+    for k, (d, h) in want.items():
+        assert abs(got[k][0] - d) < 1e-6 and abs(got[k][1] - h) < 1e-9
+
+
+def test_clusters_match_brute_force_on_dense_invented_points(spark):
+    import random
+
+    rng = random.Random(11)
+    # Invented positions: 300 points scattered over about 400 m, so some chain and some stay alone.
+    pts = [(f"Q{i:03d}", (-0.1 + rng.uniform(0, 0.006), 51.5 + rng.uniform(0, 0.0036))) for i in range(300)]
+    df = spark.createDataFrame([(i, f"[{p[0]:.6f},{p[1]:.6f}]") for i, p in pts], "id string, point string")
+    parsed = [(i, _pos(f"[{p[0]:.6f},{p[1]:.6f}]")) for i, p in pts]
+    parent = {i: i for i, _ in parsed}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for a in range(len(parsed)):
+        for b in range(a + 1, len(parsed)):
+            if _hav(parsed[a][1], parsed[b][1]) <= 25:
+                ra, rb = find(parsed[a][0]), find(parsed[b][0])
+                if ra != rb:
+                    parent[max(ra, rb)] = min(ra, rb)
+    groups = {}
+    for i, _ in parsed:
+        groups.setdefault(find(i), []).append(i)
+    want = sorted((i, min(g), len(g)) for g in groups.values() for i in g)
+    assert 1 < len(groups) < len(parsed)
+    got = sorted(tuple(r) for r in spatial.disruption_clusters(df).collect())
+    assert got == want
