@@ -219,19 +219,21 @@ COPIES_PER_TASK = 100_000
 def expand_copies(df: DataFrame, count: str, chunk: int = COPIES_PER_TASK) -> DataFrame:
     """Repeat each row ``count`` times without giving one task a hot row's copies.
 
-    Rows are first cut into chunks of at most ``chunk`` copies; the chunk
-    rows (few and small) are spread round-robin over the shuffle partitions
-    and only then expanded, so a row repeated millions of times is expanded
-    by many tasks.
+    Rows repeated at most ``chunk`` times expand where they are.  Rows
+    repeated more are cut into chunks of at most ``chunk`` copies; those
+    chunk rows (few and small) are spread round-robin over the shuffle
+    partitions and only then expanded, so a row repeated millions of times
+    is expanded by many tasks.
     """
     n = F.col(count).cast("long")
+    small = df.where(n <= chunk).withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), n)))
     last_chunk = F.floor((n - 1) / F.lit(chunk)).cast("long")
-    chunks = df.withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"), last_chunk)))
+    chunks = df.where(n > chunk).withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"), last_chunk)))
     sized = chunks.withColumn("_size", F.least(F.lit(chunk).cast("long"), n - F.col("_chunk") * chunk))
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread_rows = sized.repartition(parts)
-    out = spread_rows.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_size"))))
-    return out.drop(count, "_chunk", "_size", "_copy")
+    big = sized.repartition(parts).withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_size"))))
+    cols = [c for c in df.columns if c != count]
+    return small.select(*cols).unionByName(big.select(*cols))
 
 
 def _bus(spark: SparkSession, tables_dir: str) -> DataFrame:
