@@ -121,3 +121,26 @@ def test_gold_refresh_keeps_one_row_per_key_when_summary_has_copies(spark):
     assert rows == [(dt.date(2029, 1, 1), 3, 1.5, old), (dt.date(2030, 1, 1), 1, 2.0, now)]
     again = loads.gold_refresh(spark, silver, run_dir(spark, "test-gold-2"), now, initial=out)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, out.collect()))
+
+
+def test_refresh_skips_a_failing_newest_snapshot_and_reports_it(spark):
+    import datetime as dt
+
+    from feedyard.session import run_dir
+
+    cols = "source_file string, landed_at timestamp_ntz, " + ", ".join(
+        f"{c} string" for c in ["id", "category", "severity", "location", "comments", "startDateTime",
+                                "endDateTime", "lastModDateTime", "point"]
+    )
+    t = dt.datetime(2030, 1, 1)
+    # Invented snapshots: the newest repeats an id, so the older one must win.
+    rows = [
+        ("landing/road/b_20300101_000000.jsonl", t, "A", "Works", "Minimal", None, None, None, None, None, None),
+        ("landing/road/a_20300102_000000.jsonl", t, "B", "Works", "Minimal", None, None, None, None, None, None),
+        ("landing/road/a_20300102_000000.jsonl", t, "B", "Works", "Serious", None, None, None, None, None, None),
+    ]
+    out = run_dir(spark, "test-refresh")
+    got = loads.refresh_from_latest_snapshot(spark, spark.createDataFrame(rows, cols), out, now=dt.datetime(2030, 3, 19))
+    assert [(r["id"], r["extracted_at"]) for r in got.collect()] == [("A", dt.datetime(2030, 3, 19))]
+    rejected = [r["source_file"] for r in spark.read.parquet(f"{out}/_rejected").collect()]
+    assert rejected == ["landing/road/a_20300102_000000.jsonl"]
