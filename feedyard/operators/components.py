@@ -35,7 +35,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return out.where(F.col("u") != F.col("m")).select("u", F.col("m").alias("v")).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Map each node to the least node of its component.
 
     ``nodes`` has a column ``node``; ``edges`` has ``u`` and ``v`` (any
@@ -45,16 +45,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
     e = reliable_checkpoint(e)
     if e.isEmpty():
         return nodes.select("node", F.col("node").alias("root"))
-    for _ in range(max_rounds):
+    while True:
         e = reliable_checkpoint(_small_star(_large_star(e)))
-        # Small-star edges point from a node to a smaller one.  When no node
-        # is both pointed to and pointing, the edges form stars; each star is
-        # a whole component centred on its least node, so the work is done.
-        if e.select("v").intersect(e.select("u")).isEmpty():
+        # Small-star edges point from a node to a smaller one.  When every node
+        # points to one other only, and no node both points and is pointed to,
+        # the edges form stars: whole components centred on their least nodes.
+        torn = e.groupBy("u").count().where("count > 1").select("u")
+        if torn.unionByName(e.select(F.col("v").alias("u")).intersect(e.select("u"))).isEmpty():
             break
-    else:
-        raise RuntimeError("connected components did not converge")
-    roots = _both_ways(e).where(F.col("v") < F.col("u")).groupBy("u").agg(F.min("v").alias("root"))
-    return nodes.join(roots, nodes["node"] == roots["u"], "left").select(
-        "node", F.coalesce("root", "node").alias("root")
-    )
+    return nodes.join(e, nodes["node"] == e["u"], "left").select("node", F.coalesce("v", "node").alias("root"))
