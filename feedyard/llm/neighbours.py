@@ -23,7 +23,7 @@ from feedyard.session import read_table, reliable_checkpoint
 
 DEGREE = 24
 ROUNDS = 3
-BEAM = 160
+BEAM = 256
 TREES = 4
 LEAF = 1000
 #: The trees' cuts come from at most so many vectors; every vector is then sorted into a leaf.
