@@ -60,7 +60,9 @@ def repeated_spans(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     found = reliable_checkpoint(cut.select("doc_id", "text_hash", "n", "u.*"))
     place = F.struct("doc_id", "text_hash", "n")
     first = found.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-    later = found.join(first.where("first < last").select("digest", "first"), "digest").where(place > F.col("first"))
+    # Written out, so that the join deals both sides anew and can split a very common unit.
+    repeated = reliable_checkpoint(first.where("first < last").select("digest", "first"))
+    later = found.join(repeated, "digest").where(place > F.col("first"))
     in_text = Window.partitionBy("doc_id", "text_hash").orderBy("n")
     runs = later.select("doc_id", "text_hash", "n", "start", "size", "words").distinct()
     runs = runs.withColumn("run", F.col("n") - F.row_number().over(in_text))
