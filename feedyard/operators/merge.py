@@ -1,9 +1,9 @@
 """Load policies for a keyed table: full upsert, partial upsert, aggregate merge.
 
-All are anti-join plus union, or a left join, on the key: the batch (one
-snapshot) is usually far smaller than the target, and adaptive execution
-broadcasts it when its measured size allows, so the target is scanned once
-without a shuffle.  Nothing is ever deleted.
+All are an anti-join plus union on the key.  The batch (one snapshot) is
+usually far smaller than the target; when adaptive execution finds it small
+enough to broadcast, the target is not shuffled.  A partial upsert first cuts
+the target to the batch's keys.  Nothing is ever deleted.
 """
 
 from __future__ import annotations
@@ -46,7 +46,8 @@ def upsert_partial(
     cols = target.columns
     frozen = [c for c in cols if c not in keys and c not in update_cols and c != stamp]
     now_col = _stamp(now)
-    old = target.select(*keys, *[F.col(c).alias(f"_old_{c}") for c in frozen], F.lit(True).alias("_known"))
+    touched = target.join(batch.select(*keys), keys, "left_semi")
+    old = touched.select(*keys, *[F.col(c).alias(f"_old_{c}") for c in frozen], F.lit(True).alias("_known"))
     j = batch.join(old, keys, "left")
     incoming = j.select(
         *keys,

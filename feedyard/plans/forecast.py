@@ -19,13 +19,12 @@ from feedyard.functions.times import MICROS_PER_HOUR, duration_micros
 from feedyard.operators.fold import fold_full
 from feedyard.plans.loads import stamped
 from feedyard.schemas import SILVER_COLUMNS
-from feedyard.session import read_table
+from feedyard.session import read_table, reliable_checkpoint
 
 FEATURES = ["category", "severity", "corridor", "area", "start_month"]
 HOLDOUT_SHARE = 0.2
-# Levels of corridor and area with fewer training examples share one level.
-MIN_LEVEL_EXAMPLES = 20
-RARE = "(rare)"
+#: Columns that the features' values are hashed to, so any number of corridors and areas fits.
+HASHED = 1024
 
 
 def examples(silver: DataFrame, records: DataFrame) -> DataFrame:
@@ -51,24 +50,15 @@ def examples(silver: DataFrame, records: DataFrame) -> DataFrame:
 def fit(silver: DataFrame, records: DataFrame):
     """Fit the pipeline on the training examples; returns ``(model, examples)``."""
     from pyspark.ml import Pipeline
-    from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+    from pyspark.ml.feature import FeatureHasher
     from pyspark.ml.regression import LinearRegression
 
-    ex = examples(silver, records)
-    labelled = ex.where((F.col("split") == "train") & F.col("actual_hours").isNotNull())
-    for c in ("corridor", "area"):
-        common = labelled.groupBy(c).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= MIN_LEVEL_EXAMPLES)
-        ex = ex.join(common.select(c, F.lit(True).alias("_common")), c, "left").withColumn(
-            c, F.when(F.col("_common"), F.col(c)).otherwise(F.lit(RARE))
-        ).drop("_common")
-    idx = [f"{c}_idx" for c in FEATURES]
-    vec = [f"{c}_vec" for c in FEATURES]
+    ex = reliable_checkpoint(examples(silver, records))
     pipe = Pipeline(
         stages=[
-            StringIndexer(inputCols=FEATURES, outputCols=idx, handleInvalid="keep"),
-            OneHotEncoder(inputCols=idx, outputCols=vec, handleInvalid="keep"),
-            VectorAssembler(inputCols=vec, outputCol="features"),
-            LinearRegression(featuresCol="features", labelCol="label", regParam=0.3, elasticNetParam=0.0, maxIter=100),
+            FeatureHasher(inputCols=FEATURES, outputCol="features", numFeatures=HASHED),
+            # Not standardised, so that the penalty draws values with few examples towards the mean.
+            LinearRegression(featuresCol="features", labelCol="label", regParam=0.02, standardization=False),
         ]
     )
     train = ex.where((F.col("split") == "train") & F.col("actual_hours").isNotNull()).withColumn(

@@ -131,7 +131,7 @@ def archive_road_snapshots(records: DataFrame, out: str) -> DataFrame:
         .withColumn("snapshot_ts", snapshot_ts("source_file"))
         .withColumn("snapshot_date", F.to_date("snapshot_ts"))
     )
-    hist.repartition("snapshot_date").write.mode("overwrite").partitionBy("snapshot_date").parquet(out)
+    hist.hint("rebalance", "snapshot_date").write.mode("overwrite").partitionBy("snapshot_date").parquet(out)
     back = records.sparkSession.read.parquet(out)
     return back.select("source_file", "snapshot_ts", "landed_at", *ROAD_FIELDS, "snapshot_date")
 

@@ -36,6 +36,11 @@ def check_batch(df: DataFrame, key: str, limits: dict[str, int]) -> None:
         raise ValueError("a value exceeds its length limit")
 
 
+def spark_type(column: str) -> str:
+    """A column of the target's definition as Spark's type parser takes it for the staging table."""
+    return column.strip().split(" PRIMARY KEY")[0].replace(" TEXT", " STRING")
+
+
 def replace_table(df: DataFrame, url: str, table: str, ddl: str, properties: dict[str, str],
                   key: str = "id", limits: dict[str, int] | None = None) -> None:
     """Replace the contents of ``table`` with ``df`` in one transaction."""
@@ -45,7 +50,7 @@ def replace_table(df: DataFrame, url: str, table: str, ddl: str, properties: dic
     (
         df.write.mode("overwrite")
         .option("createTableColumnTypes", ", ".join(
-            p.strip().split(" PRIMARY KEY")[0] for p in ddl.split(",")
+            spark_type(p) for p in ddl.split(",")
         ))
         .jdbc(url, staging, properties=properties)
     )

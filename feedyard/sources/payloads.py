@@ -1,9 +1,10 @@
 """Raw API responses to records.
 
 A response row carries the HTTP status and the body exactly as received.
-Bodies are parsed once into Spark's VARIANT type with ``try_parse_json``,
-which is strict: truncated text, trailing junk and error objects are told
-apart from arrays.  Field text is read with ``from_json`` against a declared
+Bodies are parsed into Spark's VARIANT type with ``try_parse_json``, which is
+strict: truncated text, trailing junk and error objects are told apart from
+arrays.  Objects may repeat a key; the last value counts.  A body beyond the
+size that VARIANT can hold stops the job instead of passing for invalid.  Field text is read with ``from_json`` against a declared
 schema of string fields, which unescapes strings and keeps nested lists and
 objects as their JSON text in the order received.
 """
@@ -16,21 +17,35 @@ from pyspark.sql import functions as F
 from feedyard.session import spread
 
 ROAD_ENDPOINT = "road/disruption"
-BUS_ENDPOINT = r"^line/[^/]+/arrivals$"
+#: Bytes of the largest VARIANT value.
+VARIANT_BYTES = 128 << 20
+REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
 
 
 def feed_of(endpoint) -> Column:
     """``road``, ``bus`` or null for an endpoint path."""
     e = F.col(endpoint) if isinstance(endpoint, str) else endpoint
-    return F.when(e == ROAD_ENDPOINT, "road").when(e.rlike(BUS_ENDPOINT), "bus")
+    return F.when(e == ROAD_ENDPOINT, "road").when(e.startswith("line/") & e.endswith("/arrivals"), "bus")
+
+
+def _parsed(responses: DataFrame, body: Column) -> DataFrame:
+    """Add ``doc``, the parsed ``body``, with repeated keys allowed whatever the session says."""
+    conf = responses.sparkSession.conf
+    before = conf.get(REPEATED_KEYS)
+    conf.set(REPEATED_KEYS, "true")  # read when the expression is resolved, here and now
+    try:
+        return responses.withColumn("doc", F.try_parse_json(body))
+    finally:
+        conf.set(REPEATED_KEYS, before)
 
 
 def with_document(responses: DataFrame) -> DataFrame:
     """Add ``doc`` (the parsed body, null unless a 200 response with valid JSON)
     and ``elements`` (its array of elements, null unless it is an array)."""
     ok = (F.col("http_status") == 200) & F.col("body").isNotNull()
-    doc = F.when(ok, F.try_parse_json("body"))
-    return spread(responses).withColumn("doc", doc).withColumn(
+    too_large = ok & F.col("doc").isNull() & (F.octet_length("body") >= VARIANT_BYTES)
+    doc = F.when(too_large, F.raise_error(F.lit("a response body is too large to parse"))).otherwise(F.col("doc"))
+    return _parsed(spread(responses), F.when(ok, F.col("body"))).withColumn("doc", doc).withColumn(
         "elements", F.try_variant_get(F.col("doc"), "$", "array<variant>")
     )
 
@@ -88,7 +103,7 @@ def object_records(responses: DataFrame) -> DataFrame:
     )
 
 
-def leaves(objects: DataFrame, keys: list[str], max_depth: int = 64) -> DataFrame:
+def leaves(objects: DataFrame, keys: list[str]) -> DataFrame:
     """Walk nested objects into one row per leaf: (keys..., path, kind, text_value).
 
     Leaves are strings, numbers, booleans, nulls, lists (not entered) and
@@ -99,7 +114,7 @@ def leaves(objects: DataFrame, keys: list[str], max_depth: int = 64) -> DataFram
     """
     frontier = objects.select(*keys, F.lit(None).cast("string").alias("prefix"), F.col("value"))
     out = None
-    for _ in range(max_depth):
+    while True:
         kids = frontier.select(
             *keys,
             "prefix",
@@ -122,8 +137,7 @@ def leaves(objects: DataFrame, keys: list[str], max_depth: int = 64) -> DataFram
         out = leaf if out is None else out.unionByName(leaf)
         frontier = kids.where(nested).select(*keys, F.col("path").alias("prefix"), F.col("v").alias("value"))
         if frontier.isEmpty():
-            break
-    return out
+            return out
 
 
 def repeated_ids(elements: Column) -> Column:
@@ -134,17 +148,8 @@ def repeated_ids(elements: Column) -> Column:
     """
     ids = F.transform(elements, lambda x: F.try_variant_get(x, "$.id", "string"))
     present = F.array_sort(F.filter(ids, lambda x: x.isNotNull()))
-    n = F.size(present)
-    repeats = F.when(
-        n > 1,
-        F.filter(
-            F.transform(
-                F.sequence(F.lit(1), n - 1),
-                lambda i: F.when(F.get(present, i) == F.get(present, i - 1), F.get(present, i)),
-            ),
-            lambda x: x.isNotNull(),
-        ),
-    ).otherwise(F.array().cast("array<string>"))
+    same = F.zip_with(present, F.slice(present, 2, F.greatest(F.size(present), F.lit(1))), lambda x, y: F.when(x == y, x))
+    repeats = F.array_compact(same)
     missing = F.size(F.filter(ids, lambda x: x.isNull()))
     return (F.size(F.array_distinct(repeats)) + F.when(missing > 1, 1).otherwise(0)).cast("int")
 

@@ -20,11 +20,10 @@ def bus_stream_landing(
     spark: SparkSession,
     landing: str,
     out: str,
-    files_per_batch: int | None = 1,
-    source_prefix: str = "landing/bus/",
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Land arriving bus files into ``<out>/csv`` and ``<out>/table``; return the table."""
-    stream = landed_stream(spark, landing, BUS_RECORD, source_prefix, files_per_batch).select(
+    stream = landed_stream(spark, landing, BUS_RECORD, files_per_batch).select(
         "source_file", "snapshot_ts", *BUS_FIELDS
     )
     typed = stream.withColumn("poll_date", F.to_date("snapshot_ts"))

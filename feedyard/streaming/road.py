@@ -10,9 +10,10 @@ Policies:
   matter.
 
 Every batch checks each file whole (null or repeated id, over-long id,
-category or severity), reports rejected files, folds the accepted ones in
-arrival order with one aggregation per id and merges the result into the
-previous table version.
+category or severity), reports rejected files and merges the accepted ones.
+The table keeps, in hidden columns, the order of the files that last and first
+wrote each row.  A batch's rows are compared with these, so the result does not
+depend on how files fall into batches.
 """
 
 from __future__ import annotations
@@ -20,14 +21,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedyard.operators import fold, merge
 from feedyard.operators.checks import rejected_batches
 from feedyard.plans.silver import counted
-from feedyard.schemas import ROAD_FIELDS, ROAD_RECORD, SILVER_COLUMNS
+from feedyard.schemas import ROAD_FIELDS, ROAD_FROZEN_FIELDS, ROAD_RECORD, ROAD_VALUE_FIELDS, SILVER_COLUMNS
 from feedyard.storage import VersionedTable
 from feedyard.streaming.landing import landed_stream, run_available
 
-ARRIVAL = ["landed_at", "source_file"]
+POLICIES = ("arrival", "partial", "poll_time")
 KEYS = ["report_date", "category", "severity"]
 
 
@@ -37,8 +37,44 @@ def _split(batch: DataFrame, out: str, batch_id: int) -> DataFrame:
     return batch.join(rejected.select("source_file"), "source_file", "left_anti")
 
 
-def _initial(current: DataFrame) -> DataFrame:
-    return current.select(*SILVER_COLUMNS).withColumn("_source_file", F.lit(None).cast("string"))
+#: Order of the file that last wrote a row, and of the one that first did; null for rows of the starting table.
+HIDDEN = ["_last", "_first"]
+
+
+def _initial(current: DataFrame, policy: str) -> DataFrame:
+    """The starting table: any file comes after it, or by poll time any file polled later."""
+    order = "struct<at:timestamp_ntz,source_file:string>"
+    held = F.struct(F.col("extracted_at").alias("at"), F.lit(None).cast("string").alias("source_file"))
+    last = held if policy == "poll_time" else F.lit(None).cast(order)
+    return current.select(*SILVER_COLUMNS, last.alias("_last"), F.lit(None).cast(order).alias("_first"))
+
+
+def changed_rows(base: DataFrame, accepted: DataFrame, policy: str) -> DataFrame:
+    """Rows of ``base``'s columns for every id that the accepted files insert or change."""
+    if policy not in POLICIES:
+        raise ValueError(f"unknown policy {policy}")
+    order = F.struct(F.col("snapshot_ts" if policy == "poll_time" else "landed_at").alias("at"), "source_file")
+    batch = accepted.groupBy("id").agg(
+        F.max(F.struct(order.alias("order"), "snapshot_ts", *ROAD_VALUE_FIELDS)).alias("new"),
+        F.min(F.struct(order.alias("order"), *ROAD_FROZEN_FIELDS)).alias("start"),
+    )
+    held = base.join(batch.select("id"), "id", "left_semi").select("id", F.struct(*base.columns).alias("old"))
+    both = batch.join(held, "id", "left")
+    known, last, new = F.col("old").isNotNull(), F.col("old._last"), F.col("new.order")
+    # A starting row names no file; an equal poll time does not replace it.
+    tie = (new["at"] == last["at"]) & last["source_file"].isNotNull() & (new["source_file"] > last["source_file"])
+    later = last.isNull() | (new["at"] > last["at"]) | F.coalesce(tie, F.lit(False))
+    newest = lambda c, source: F.when(later, source).otherwise(F.col(f"old.{c}")).alias(c)
+    if policy == "partial":
+        earlier = ~known | (F.col("start.order") < F.col("old._first"))
+        first = lambda c, source: F.when(earlier, source).otherwise(F.col(f"old.{c}")).alias(c)
+        values = [first(c, F.col(f"start.{c}")) if c in ROAD_FROZEN_FIELDS else newest(c, F.col(f"new.{c}")) for c in ROAD_VALUE_FIELDS]
+        began = first("_first", F.col("start.order"))
+        changes = later | F.coalesce(earlier, F.lit(False))
+    else:
+        values, began, changes = [newest(c, F.col(f"new.{c}")) for c in ROAD_VALUE_FIELDS], F.col("start.order").alias("_first"), later
+    rows = both.where(changes).select("id", *values, newest("extracted_at", F.col("new.snapshot_ts")), newest("_last", new), began)
+    return rows.select(*SILVER_COLUMNS, *HIDDEN)
 
 
 def apply_batch(
@@ -53,55 +89,20 @@ def apply_batch(
     batch = batch.persist()
     try:
         accepted = _split(batch, out, batch_id)
-        base = table.read_or(_initial(current), before=batch_id)
-        if policy == "arrival":
-            folded = fold.fold_full(accepted, ARRIVAL, "snapshot_ts")
-            merged = merge.upsert_full(base.drop("_source_file"), folded.select(*SILVER_COLUMNS), F.col("extracted_at"))
-            merged = merged.withColumn("_source_file", F.lit(None).cast("string"))
-        elif policy == "partial":
-            folded = fold.fold_partial(accepted, ARRIVAL, "snapshot_ts")
-            merged = merge.upsert_partial(base.drop("_source_file"), folded.select(*SILVER_COLUMNS), F.col("extracted_at"))
-            merged = merged.withColumn("_source_file", F.lit(None).cast("string"))
-        elif policy == "poll_time":
-            merged = _latest_poll_merge(base, accepted)
-        else:
-            raise ValueError(f"unknown policy {policy}")
-        table.write(merged.select(*SILVER_COLUMNS, "_source_file"), batch_id)
+        base = table.read_or(_initial(current, policy), before=batch_id)
+        changed = changed_rows(base, accepted, policy)
+        table.write(base.join(changed.select("id"), "id", "left_anti").unionByName(changed), batch_id)
     finally:
         batch.unpersist()
 
 
-def _latest_poll_merge(base: DataFrame, accepted: DataFrame) -> DataFrame:
-    """Keep, per id, the version with the latest poll time (ties: greater file name)."""
-    latest = F.max(F.struct("snapshot_ts", "source_file", *ROAD_FIELDS[1:])).alias("l")
-    cand = accepted.groupBy("id").agg(latest).select(
-        "id", *[F.col(f"l.{c}").alias(c) for c in ROAD_FIELDS[1:]],
-        F.col("l.snapshot_ts").alias("extracted_at"), F.col("l.source_file").alias("_source_file"),
-    )
-    old = base.select("id", F.col("extracted_at").alias("_old_ts"), F.col("_source_file").alias("_old_src"))
-    j = cand.join(old, "id", "left")
-    newer = (
-        F.col("_old_ts").isNull()
-        | (F.col("extracted_at") > F.col("_old_ts"))
-        | (
-            (F.col("extracted_at") == F.col("_old_ts"))
-            & F.col("_old_src").isNotNull()
-            & (F.col("_source_file") > F.col("_old_src"))
-        )
-    )
-    wins = j.where(newer).select(*SILVER_COLUMNS, "_source_file")
-    kept = base.join(wins.select("id"), "id", "left_anti")
-    return kept.unionByName(wins)
-
-
 def road_stream(
     spark: SparkSession,
     landing: str,
     current: DataFrame,
     out: str,
     policy: str = "arrival",
-    files_per_batch: int | None = 1,
-    source_prefix: str = "landing/road/",
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Run the stream over everything landed in ``landing`` and return the table.
 
@@ -110,10 +111,10 @@ def road_stream(
     checkpoint.
     """
     table = VersionedTable(spark, f"{out}/table")
-    stream = landed_stream(spark, landing, ROAD_RECORD, source_prefix, files_per_batch)
+    stream = landed_stream(spark, landing, ROAD_RECORD, files_per_batch)
     writer = stream.writeStream.foreachBatch(lambda df, i: apply_batch(spark, df, i, out, policy, current))
     run_available(writer, f"{out}/checkpoint")
-    return table.read_or(_initial(current)).select(*SILVER_COLUMNS)
+    return table.read_or(_initial(current, policy)).select(*SILVER_COLUMNS)
 
 
 def _contributions(rows: DataFrame, sign: int) -> DataFrame:
@@ -150,18 +151,16 @@ def apply_batch_with_summary(spark: SparkSession, batch: DataFrame, batch_id: in
     batch = batch.persist()
     try:
         accepted = _split(batch, out, batch_id)
-        base = table.read_or(_initial(current), before=batch_id).drop("_source_file")
-        folded = fold.fold_full(accepted, ARRIVAL, "snapshot_ts").select(*SILVER_COLUMNS)
-        merged = merge.upsert_full(base, folded, F.col("extracted_at"))
-        touched = folded.select("id")
-        before = base.join(touched, "id", "left_semi")
-        after = folded
-        delta = _contributions(before, -1).unionByName(_contributions(after, 1))
+        base = table.read_or(_initial(current, "arrival"), before=batch_id)
+        changed = changed_rows(base, accepted, "arrival").persist()
+        before = base.join(changed.select("id"), "id", "left_semi")
+        delta = _contributions(before, -1).unionByName(_contributions(changed, 1))
         state = summary.read_or(summary_state(current), before=batch_id).unionByName(delta).groupBy(*KEYS).agg(
             F.sum("n").alias("n"), F.sum("sum_us").alias("sum_us")
         ).where(F.col("n") != 0)
-        table.write(merged.withColumn("_source_file", F.lit(None).cast("string")), batch_id)
+        table.write(base.join(changed.select("id"), "id", "left_anti").unionByName(changed), batch_id)
         summary.write(state, batch_id)
+        changed.unpersist()
     finally:
         batch.unpersist()
 
@@ -171,12 +170,11 @@ def daily_stats_stream(
     landing: str,
     current: DataFrame,
     out: str,
-    files_per_batch: int | None = 1,
-    source_prefix: str = "landing/road/",
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Stream road files into the current-state table, keeping the daily summary current."""
     summary = VersionedTable(spark, f"{out}/summary")
-    stream = landed_stream(spark, landing, ROAD_RECORD, source_prefix, files_per_batch)
+    stream = landed_stream(spark, landing, ROAD_RECORD, files_per_batch)
     writer = stream.writeStream.foreachBatch(lambda df, i: apply_batch_with_summary(spark, df, i, out, current))
     run_available(writer, f"{out}/checkpoint")
     return summary_view(summary.read_or(summary_state(current)))
@@ -234,10 +232,10 @@ def quarantine_batch(batch: DataFrame, batch_id: int, out: str) -> None:
 
 
 def quarantine_stream(
-    spark: SparkSession, landing: str, out: str, files_per_batch: int | None = 1, source_prefix: str = "landing/road/"
+    spark: SparkSession, landing: str, out: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Stream road files into a clean table and a quarantine; return the quarantine."""
-    stream = landed_stream(spark, landing, ROAD_RECORD, source_prefix, files_per_batch)
+    stream = landed_stream(spark, landing, ROAD_RECORD, files_per_batch)
     writer = stream.writeStream.foreachBatch(lambda df, i: quarantine_batch(df, i, out))
     run_available(writer, f"{out}/checkpoint")
     schema = "source_file string, " + ", ".join(f"{c} string" for c in ROAD_FIELDS) + ", reasons array<string>, batch int"
