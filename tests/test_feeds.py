@@ -110,3 +110,25 @@ def test_schema_drift_matches_python_walk(spark, request, where):
     assert len(got) == len(want)
     for g, w in zip(got, want):
         assert close(tuple(norm(x) for x in g), tuple(norm(x) for x in w))
+
+
+def test_repeated_keys_deep_leaves_and_large_bodies_are_read(spark):
+    import json
+
+    from feedyard.sources import payloads
+
+    deep = {"leaf": "end"}
+    for _ in range(70):
+        deep = {"a": deep}
+    many = json.dumps([{"id": str(i % 9_999)} for i in range(10_000)])
+    bodies = ['[{"id": "x", "id": "y"}]', json.dumps([deep]), many]
+    rows = [(i, "road/disruption", 200, b) for i, b in enumerate(bodies)]
+    made_up = spark.createDataFrame(rows, "response_id long, endpoint string, http_status int, body string")
+    responses = made_up.selectExpr("*", "timestamp_ntz'2030-03-04 00:00:00' AS requested_at")
+    health = {r["response_id"]: r for r in payloads.health(responses).withColumn("again", payloads.repeated_ids("elements")).collect()}
+    assert [health[i]["outcome"] for i in range(3)] == ["ok"] * 3
+    assert health[2]["again"] == 1
+    records = payloads.records(responses, ["id"]).where("response_id = 0").collect()
+    assert [r["id"] for r in records] == ["y"]
+    found = payloads.leaves(payloads.object_records(responses.where("response_id = 1")), ["response_id"]).collect()
+    assert [r["text_value"] for r in found] == ["end"]
