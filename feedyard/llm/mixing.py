@@ -48,9 +48,11 @@ def _bisect(totals: DataFrame, measure, holds, rounds: int = 8) -> tuple[float,
 def exponent(totals: DataFrame, max_repeats: float | None = MAX_REPEATS, entropy: float | None = None) -> float:
     """Exponent for ``totals`` (``source, share``): flat enough for ``entropy`` nats, within ``max_repeats``.
 
-    If both can't be had, the repetition limit wins.  One source alone gives 1.
+    If both can't be had, the repetition limit wins.  Without sources it is 1.
     """
     p = F.col("share")
+    if totals.isEmpty():
+        return 1.0
     found = 0.0
     if entropy is not None:
         power = lambda x: F.pow(p, F.lit(x))

@@ -40,7 +40,8 @@ class TokenCounter:
     def _count(self, parts: list[str]) -> dict[str, int]:
         # The library puts a blank in front of each text, so a part goes without its first one.
         ids = self.library.encode([p[1:] for p in parts], num_threads=1)
-        return dict(zip(parts, map(len, ids)))
+        # A single blank at the end of a text is one token, though alone it leaves an empty text here.
+        return {p: max(len(i), 1) for p, i in zip(parts, ids)}
 
     def _learn(self, new: set[str]) -> dict[str, int]:
         found: dict[str, int] = {}
