@@ -35,6 +35,8 @@ SPREAD = 20  # differences beyond this many bytes count as this many
 #: ASCII letters and all bytes of other letters stay, everything else parts words.
 LETTERS = bytes(b if b >= 128 or 97 <= b <= 122 else 32 for b in range(256))
 CACHED_WORDS = 1_000_000
+#: A toxic word occurs in so many times more toxic texts than its use in ordinary texts would give.
+TIMES = 4
 #: Labelled texts that the dictionaries are fitted on, at most, and their greatest length.
 TOXIC_TEXTS = 2_000
 ORDINARY_TEXTS = 4_000
@@ -91,9 +93,15 @@ def _dictionaries(toxic: list[list[bytes]], ordinary: list[list[bytes]]) -> tupl
         shared = b"".join(samples)[-DICTIONARY_BYTES:]
     often, usual = (Counter(w for words in texts for w in set(words)) for texts in (toxic, ordinary))
     ratio = len(toxic) / len(ordinary)
-    excess = {w: n - ratio * (usual[w] + 1) for w, n in often.items() if n > 1}
-    marked = [w for w, x in excess.items() if x > 2.5 * math.sqrt(ratio * (usual[w] + 1) + often[w])]
+    expected = {w: ratio * (usual[w] + 1) for w in often}
+    # Several times as often, so that a language or topic with slightly more toxic texts is not marked whole.
+    marked = [w for w, n in often.items() if n > 1 and n > TIMES * expected[w] and n - expected[w] > 2.5 * math.sqrt(n + expected[w])]
     special = b"".join(b" " + w + b" " for w in sorted(marked, key=lambda w: (often[w], w)))[-DICTIONARY_BYTES:]
+    # Ordinary words that share parts with toxic ones would gain too; with them in the shared part they don't.
+    gain = _Scorer(shared + bytes(len(special)), shared + special)
+    toxic_words = set(marked)
+    alike = [w for w, n in usual.items() if n > 2 and w not in toxic_words and gain[w] > SPREAD]
+    shared += b"".join(b" " + w + b" " for w in sorted(alike, key=lambda w: (usual[w], w)))[-DICTIONARY_BYTES:]
     # Bytes that no word holds keep both dictionaries equally long, so offsets cost the same.
     return shared + bytes(len(special)), shared + special
 
