@@ -75,3 +75,14 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
         return cached.checkpoint()
     finally:
         cached.unpersist()
+
+
+def written(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written as Parquet into a new folder of ``job`` and read back.
+
+    Cuts lineage like a checkpoint but takes far less disk; for large tables
+    that later steps read more than once.
+    """
+    path = run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
