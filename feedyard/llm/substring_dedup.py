@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedyard.session import read_table, reliable_checkpoint
+from feedyard.session import read_table, written
 
 MIN_WORDS = 25
 UNITS = re.compile(r"[^\n.,;:!?]*(?:\n|[.,;:!?]+\s*|\Z)")
@@ -57,11 +57,11 @@ def repeated_spans(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     rows that repeat doc_id and text are one occurrence.  Those without doc_id rank first.
     """
     cut = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(units(F.col("text"))).alias("n", "u"))
-    found = reliable_checkpoint(cut.select("doc_id", "text_hash", "n", "u.*"))
+    found = written(cut.select("doc_id", "text_hash", "n", "u.*"), "text_units")
     place = F.struct("doc_id", "text_hash", "n")
-    first = found.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    first = found.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("times"))
     # Written out, so that the join deals both sides anew and can split a very common unit.
-    repeated = reliable_checkpoint(first.where("first < last").select("digest", "first"))
+    repeated = written(first.where("times > 1").select("digest", "first"), "repeated_units")
     later = found.join(repeated, "digest").where(place > F.col("first"))
     in_text = Window.partitionBy("doc_id", "text_hash").orderBy("n")
     runs = later.select("doc_id", "text_hash", "n", "start", "size", "words").distinct()
