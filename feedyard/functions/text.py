@@ -22,6 +22,11 @@ def corridor_of(location) -> Column:
     return F.when(loc.rlike(LEADING_CODE), F.trim(F.regexp_extract(loc, LEADING_CODE, 1)))
 
 
+def street_of(location) -> Column:
+    """Text after a leading ``[..]`` up to the first parenthesis, blanks trimmed."""
+    return F.trim(F.substring_index(F.regexp_replace(as_col(location), LEADING_CODE, ""), "(", 1))
+
+
 def area_of(location) -> Column:
     """Text inside the last pair of parentheses, blanks trimmed; else null."""
     loc = as_col(location)

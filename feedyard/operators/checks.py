@@ -26,16 +26,13 @@ def key_violations(records: DataFrame, keys: list[str], value_cols: list[str]) -
 
     The last key column is the checked key; the others name the batch (for
     example ``["source_file", "id"]``).  ``rows`` counts rows with that key,
-    ``distinct_rows`` the different rows among them, nulls equal.  The
-    distinct count is planned as a two-level aggregation, so copies of a hot
-    key collapse map-side.
+    ``distinct_rows`` the different rows among them, nulls equal.  Keys are
+    counted first; only rows of the keys reported are compared.
     """
-    key = keys[-1]
-    g = records.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct(F.struct(*value_cols)).alias("distinct_rows"),
-    )
-    return g.where(F.col(key).isNull() | (F.col("rows") > 1))
+    counts = records.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
+    faulty = counts.where(F.col(keys[-1]).isNull() | (F.col("rows") > 1)).withColumnsRenamed({k: f"_{k}" for k in keys})
+    found = records.join(faulty, [records[k].eqNullSafe(faulty[f"_{k}"]) for k in keys])
+    return found.groupBy(*keys, "rows").agg(F.count_distinct(F.struct(*value_cols)).alias("distinct_rows"))
 
 
 def rejected_batches(records: DataFrame, batch: str, key: str = "id") -> DataFrame:

@@ -9,7 +9,7 @@ partition grows with the data volume.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -29,13 +29,15 @@ def sightings(records: DataFrame) -> DataFrame:
 
     Null ids are dropped and exact copies count once.  When a file holds an
     id with different rows, that file's sighting is dropped: the least and
-    greatest value structs per (file, id) differ exactly then, which needs a
-    single aggregation with partial aggregation instead of a distinct plus a
-    count.
+    greatest value structs per (file, id) differ exactly then.  Rows are
+    partitioned by id, which serves this aggregation and the callers' windows
+    by id alike, so texts are shuffled once.
     """
     v = F.struct(*ROAD_VALUE_FIELDS)
     g = (
         records.where(F.col("id").isNotNull())
+        .select("source_file", *ROAD_FIELDS)
+        .repartition("id")
         .groupBy("source_file", "id")
         .agg(F.min(v).alias("lo"), F.max(v).alias("hi"))
     )
@@ -148,46 +150,46 @@ def disruption_lifespans(records: DataFrame) -> DataFrame:
 def snapshot_deltas(records: DataFrame) -> DataFrame:
     """Per file: ids added, removed, changed and unchanged since the previous file.
 
-    An id's content in a file is the set of its distinct rows.  Contents are
-    compared exactly by joining each file's distinct rows to the previous
-    file's on all nine columns (nulls equal): two sets are equal when both
-    have as many rows as they have matches.
+    An id's content in a file is the set of its distinct rows, kept as their
+    SHA-256 digests.  Each id's contents are compared in file order; an id
+    that the next file lacks counts as removed there.
     """
     cat = number_files(file_catalog(records))
-    rows = (
-        records.where(F.col("id").isNotNull())
-        .select("source_file", *ROAD_FIELDS)
-        .distinct()
-        .join(cat.select("source_file", "file_no"), "source_file")
-        .drop("source_file")
-    )
-    sizes = rows.groupBy("file_no", "id").agg(F.count(F.lit(1)).alias("n"))
-    a = rows.alias("a")
-    b = rows.withColumn("file_no", F.col("file_no") + 1).alias("b")
-    cond = [F.col("a.file_no") == F.col("b.file_no")] + [
-        F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}")) for c in ROAD_FIELDS
-    ]
-    matches = a.join(b, cond).groupBy(F.col("a.file_no").alias("file_no"), F.col("a.id").alias("id")).agg(
-        F.count(F.lit(1)).alias("m")
-    )
-    prev_sizes = sizes.select((F.col("file_no") + 1).alias("file_no"), "id", F.col("n").alias("n_prev"))
-    both = sizes.join(prev_sizes, ["file_no", "id"], "full_outer").join(matches, ["file_no", "id"], "left")
-    kind = (
-        F.when(F.col("n_prev").isNull(), "added")
-        .when(F.col("n").isNull(), "removed")
-        .when((F.col("n") == F.col("n_prev")) & (F.col("n") == F.coalesce("m", F.lit(0))), "unchanged")
-        .otherwise("changed")
-    )
-    per_file = both.groupBy("file_no").agg(
-        *[F.count(F.when(kind == k, 1)).alias(k) for k in ["added", "removed", "changed", "unchanged"]]
+    row = F.sha2(F.to_json(F.struct(*ROAD_FIELDS)), 256)
+    content = records.where(F.col("id").isNotNull()).select("source_file", "id", row.alias("row"))
+    content = content.groupBy("source_file", "id").agg(F.array_sort(F.collect_set("row")).alias("rows"))
+    by_id = Window.partitionBy("id").orderBy("file_no")
+    seen = content.join(cat.select("source_file", "file_no"), "source_file").select(
+        "file_no",
+        (F.lag("file_no").over(by_id) == F.col("file_no") - 1).alias("before"),
+        (F.lead("file_no").over(by_id) == F.col("file_no") + 1).alias("after"),
+        (F.lag("rows").over(by_id) == F.col("rows")).alias("same"),
     )
+    here = F.when(F.coalesce("before", F.lit(False)), F.when(F.col("same"), "unchanged").otherwise("changed")).otherwise("added")
+    gone = F.when(~F.coalesce("after", F.lit(False)), F.struct((F.col("file_no") + 1).alias("file_no"), F.lit("removed").alias("kind")))
+    events = seen.select(F.explode(F.array_compact(F.array(F.struct("file_no", here.alias("kind")), gone))).alias("e")).select("e.*")
+    kinds = ["added", "removed", "changed", "unchanged"]
+    per_file = events.groupBy("file_no").agg(*[F.count(F.when(F.col("kind") == k, 1)).alias(k) for k in kinds])
     prev = cat.select((F.col("file_no") + 1).alias("file_no"), F.col("source_file").alias("previous_file"))
     out = cat.join(prev, "file_no", "left").join(per_file, "file_no", "left")
-    return out.select(
-        "source_file",
-        "snapshot_ts",
-        "previous_file",
-        *[F.coalesce(k, F.lit(0)).cast("bigint").alias(k) for k in ["added", "removed", "changed", "unchanged"]],
+    return out.select("source_file", "snapshot_ts", "previous_file", *[F.coalesce(k, F.lit(0)).alias(k) for k in kinds])
+
+
+def disruption_reopenings(records: DataFrame) -> DataFrame:
+    """Disruptions that were missing from at least one snapshot and came back with a later start."""
+    files = number_files(file_catalog(records).where("snapshot_ts is not null"))
+    starts = records.where(F.col("id").isNotNull()).groupBy("source_file", "id").agg(F.max(wall_clock("startDateTime")).alias("new_start"))
+    by_id = Window.partitionBy("id").orderBy("file_no")
+    seen = starts.join(files, "source_file").withColumns(
+        {
+            "left_ts": F.lag("snapshot_ts").over(by_id),
+            "missed": F.col("file_no") - F.lag("file_no").over(by_id) - 1,
+            "previous_start": F.lag("new_start").over(by_id),
+        }
+    )
+    back = seen.where((F.col("missed") > 0) & (F.col("new_start") > F.col("previous_start")))
+    return back.select(
+        "id", "source_file", F.col("snapshot_ts").alias("returned_ts"), "left_ts", "missed", "previous_start", "new_start"
     )
 
 
@@ -283,23 +285,12 @@ def stale_silver_ids(records: DataFrame, silver: DataFrame) -> DataFrame:
     return stale.join(last_seen, "id", "left").select("id", "category", "severity", "extracted_at", "last_seen_ts")
 
 
-def _multiset_same_as_previous(content: DataFrame, cols: list[str], cat: DataFrame, *keys: str) -> DataFrame:
-    """Whether each file's rows (with repeats) equal the previous file's."""
-    counts = content.groupBy(*keys, "source_file", *cols).agg(F.count(F.lit(1)).alias("_c"))
-    counts = counts.join(cat.select(*keys, "source_file", "file_no"), [*keys, "source_file"]).drop("source_file")
-    k = counts.groupBy(*keys, "file_no").agg(F.count(F.lit(1)).alias("_k"))
-    a = counts.alias("a")
-    b = counts.withColumn("file_no", F.col("file_no") + 1).alias("b")
-    cond = [F.col(f"a.{x}") == F.col(f"b.{x}") for x in [*keys, "file_no", "_c"]] + [
-        F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}")) for c in cols
-    ]
-    matched = a.join(b, cond).groupBy(*[F.col(f"a.{x}").alias(x) for x in [*keys, "file_no"]]).agg(
-        F.count(F.lit(1)).alias("_m")
-    )
-    kp = k.select(*keys, (F.col("file_no") + 1).alias("file_no"), F.col("_k").alias("_kp"))
-    out = cat.join(k, [*keys, "file_no"], "left").join(kp, [*keys, "file_no"], "left").join(matched, [*keys, "file_no"], "left")
-    same = F.coalesce((F.col("_k") == F.col("_kp")) & (F.col("_k") == F.coalesce("_m", F.lit(0))), F.lit(False))
-    return out.withColumn("same_as_previous", same).drop("_k", "_kp", "_m")
+def _content_digest(cols: list[str]) -> Column:
+    """Digest of a group's rows, repeats included and in any order: four sums of 32-bit row hashes."""
+    nulls = [F.col(c).isNull() for c in cols]  # hashing skips nulls, so where they are is hashed too
+    hashes = [F.xxhash64(F.lit(seed), *cols, *nulls) for seed in (1, 2)]
+    parts = [p for h in hashes for p in (h.bitwiseAND(0xFFFFFFFF), F.shiftrightunsigned(h, 32))]
+    return F.struct(*[F.sum(p).alias(f"s{i}") for i, p in enumerate(parts)])
 
 
 def snapshot_catalog(road: DataFrame, bus: DataFrame) -> DataFrame:
@@ -313,10 +304,12 @@ def snapshot_catalog(road: DataFrame, bus: DataFrame) -> DataFrame:
             F.min("landed_at").alias("landed_at"),
             F.count(F.lit(1)).alias("rows"),
             F.count_distinct(key).alias("distinct_ids"),
+            _content_digest(cols).alias("content"),
         ).withColumn("snapshot_ts", snapshot_ts("source_file")).withColumn("feed", F.lit(feed))
         cat = number_files(per_file, "feed")
         cat = later_min(cat, "landed_at", "feed", name="_later_landed")
-        cat = _multiset_same_as_previous(df.withColumn("feed", F.lit(feed)), cols, cat, "feed")
+        previous = cat.select((F.col("file_no") + 1).alias("file_no"), F.struct("rows", "content").alias("previous"))
+        cat = cat.join(previous, "file_no", "left")
         parts.append(
             cat.select(
                 "feed",
@@ -326,7 +319,7 @@ def snapshot_catalog(road: DataFrame, bus: DataFrame) -> DataFrame:
                 "rows",
                 "distinct_ids",
                 F.coalesce(F.col("_later_landed") < F.col("landed_at"), F.lit(False)).alias("is_late"),
-                "same_as_previous",
+                F.coalesce(F.struct("rows", "content") == F.col("previous"), F.lit(False)).alias("same_as_previous"),
             )
         )
     return parts[0].unionByName(parts[1])
@@ -336,6 +329,10 @@ def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "road_records")
 
 
+def run_disruption_reopenings(spark, tables_dir):
+    return disruption_reopenings(read_table(spark, tables_dir, "road_history").unionByName(_records(spark, tables_dir)))
+
+
 def run_change_log(spark, tables_dir):
     return change_log(_records(spark, tables_dir))
 
@@ -541,3 +538,13 @@ SNAPSHOT_CATALOG_SQL = (
     + " UNION ALL "
     + _catalog_sql("bus", "bus_arrivals", "vehicleId", _BUS)
 )
+
+DISRUPTION_REOPENINGS_SQL = f"""
+WITH r AS (SELECT source_file, id, startDateTime, {q.stamp('source_file')} AS ts
+           FROM (SELECT * FROM road_history UNION ALL BY NAME SELECT * FROM road_records)),
+f AS (SELECT source_file, ts, row_number() OVER (ORDER BY ts, source_file) AS n FROM (SELECT DISTINCT source_file, ts FROM r)),
+s AS (SELECT id, source_file, max({q.ts('startDateTime')}) AS start FROM r WHERE id IS NOT NULL GROUP BY 1, 2),
+l AS (SELECT id, source_file, ts, lag(ts) OVER w AS left_ts, n - lag(n) OVER w - 1 AS missed, lag(start) OVER w AS before, start
+      FROM s JOIN f USING (source_file) WINDOW w AS (PARTITION BY id ORDER BY n))
+SELECT * FROM l WHERE missed > 0 AND start > before
+"""

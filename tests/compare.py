@@ -12,6 +12,7 @@ import duckdb
 TABLES = [
     "feed_responses",
     "road_records",
+    "road_history",
     "bus_arrivals",
     "disruptions_current",
     "daily_road_stats",

@@ -18,6 +18,7 @@ CASES = [
     (history.run_top_corridors, history.TOP_CORRIDORS_SQL),
     (history.run_stale_silver_ids, history.STALE_SILVER_IDS_SQL),
     (history.run_snapshot_catalog, history.SNAPSHOT_CATALOG_SQL),
+    (history.run_disruption_reopenings, history.DISRUPTION_REOPENINGS_SQL),
 ]
 
 
