@@ -1,11 +1,12 @@
-"""Removal of passages that occurred earlier in the corpus.
+"""Lines and passages that occurred earlier in the corpus.
 
-Texts are cut into units at line ends and after punctuation, so that a copied
-passage yields the same units wherever it stands in a line.  Units are
+Texts are cut into lines, and these after punctuation into clauses, so that a
+copied passage yields the same clauses wherever it stands in a line.  Both are
 normalised and hashed; the hashes are grouped over the whole corpus, and the
-first occurrence in order of (doc_id, position) is kept.  Later occurrences are
-removed where adjacent ones add up to at least ``min_words`` words; shorter
-runs are everyday wording, not copies.  Spans refer to the original text.
+first occurrence in order of (doc_id, position) is kept.  Every later occurrence
+of a whole line is reported.  Later clauses in other lines are reported where
+adjacent ones add up to at least ``min_words`` words; shorter runs are everyday
+wording, not copies.  Spans refer to the original text.
 """
 
 from __future__ import annotations
@@ -17,61 +18,97 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feedyard.llm.spans import row_keys
 from feedyard.session import read_table, written
 
 MIN_WORDS = 25
 UNITS = re.compile(r"[^\n.,;:!?]*(?:\n|[.,;:!?]+\s*|\Z)")
 EDGES = re.compile(r"[\W_]+")
-UNIT_TYPE = "array<struct<start:int,size:int,words:int,digest:bigint>>"
-_ARROW = pa.list_(pa.struct([("start", pa.int32()), ("size", pa.int32()), ("words", pa.int32()), ("digest", pa.int64())]))
-
-
-def _units(text: str) -> list[tuple[int, int, int, int]]:
-    out, at = [], 0
-    for unit in UNITS.findall(text):
-        words = EDGES.sub(" ", unit.lower()).split()
-        if words:
-            digest = xxhash.xxh64_intdigest(" ".join(words))
-            out.append((at, len(unit), len(words), digest - (1 << 64) if digest >> 63 else digest))
-        at += len(unit)
+UNIT_TYPE = "array<struct<start:int,size:int,words:int,n:int,line:boolean,digest:bigint>>"
+_FIELDS = [("start", pa.int32()), ("size", pa.int32()), ("words", pa.int32()), ("n", pa.int32()), ("line", pa.bool_()), ("digest", pa.int64())]
+_ARROW = pa.list_(pa.struct(_FIELDS))
+
+
+def _digest(words: list[str]) -> int:
+    digest = xxhash.xxh64_intdigest(" ".join(words))
+    return digest - (1 << 64) if digest >> 63 else digest
+
+
+def _units(text: str) -> list[tuple[int, int, int, int | None, bool, int]]:
+    out, at, n = [], 0, 0
+    for line in text.split("\n"):
+        size = min(len(line) + 1, len(text) - at)
+        clauses, inner, said = [], at, []
+        for clause in UNITS.findall(text[at : at + size]):
+            words = EDGES.sub(" ", clause.lower()).split()
+            if words:
+                clauses.append((inner, len(clause), len(words), n, False, _digest(words)))
+                said += words
+                n += 1
+            inner += len(clause)
+        if len(clauses) == 1 and clauses[0][1] == size:
+            clauses = [(*clauses[0][:4], True, clauses[0][5])]
+        elif line.strip():
+            # Its words are counted with its clauses.  A line of signs only is known by the signs.
+            out.append((at, size, 0, None, True, _digest(said or line.split())))
+        out += clauses
+        at += size
     return out
 
 
 def units(text: Column) -> Column:
-    """Start, length, word count and digest of each unit that has a word, in order."""
+    """Lines that are not blank and clauses that have a word, in order.
+
+    Clauses are numbered by ``n``; a line that is a single clause is one unit, other lines have no ``n``.
+    """
 
     @F.arrow_udf(UNIT_TYPE)
     def cut(texts: pa.Array) -> pa.Array:
-        rows = []
-        for t in texts:
-            rows.append([dict(zip(("start", "size", "words", "digest"), u)) for u in _units(t.as_py() or "")])
-        return pa.array(rows, _ARROW)
+        names = [name for name, _ in _FIELDS]
+        return pa.array([[dict(zip(names, u)) for u in _units(t.as_py() or "")] for t in texts], _ARROW)
 
     return cut(text)
 
 
 def repeated_spans(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """``doc_id, text_hash, start, end, words`` of each passage that occurred earlier; offsets in characters.
+    """``doc_id``, row keys, ``start, end, words`` of all that occurred earlier; offsets in characters.
 
-    Rows rank by doc_id, then by a hash of the text, so rows may share a doc_id;
-    rows that repeat doc_id and text are one occurrence.  Those without doc_id rank first.
+    Spans of a row neither overlap nor touch.  Rows rank by doc_id, then by their
+    keys, so rows may share a doc_id; rows that repeat doc_id and text are one
+    occurrence.  Those without doc_id rank first.
     """
-    cut = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(units(F.col("text"))).alias("n", "u"))
-    found = written(cut.select("doc_id", "text_hash", "n", "u.*"), "text_units")
-    place = F.struct("doc_id", "text_hash", "n")
-    first = found.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("times"))
+    keys = row_keys()
+    row = ["doc_id", *keys]
+    cut = docs.select("doc_id", *[k.alias(name) for name, k in keys.items()], F.explode(units(F.col("text"))).alias("u"))
+    found = written(cut.select(*row, "u.*"), "text_units")
+    place, clause = F.struct(*row, "start"), F.col("n").isNotNull()
+    first = found.groupBy("digest").agg(
+        F.min(F.when(clause, place)).alias("clause"), F.min(F.when(F.col("line"), place)).alias("whole"), F.count("*").alias("times")
+    )
     # Written out, so that the join deals both sides anew and can split a very common unit.
-    repeated = written(first.where("times > 1").select("digest", "first"), "repeated_units")
-    later = found.join(repeated, "digest").where(place > F.col("first"))
-    in_text = Window.partitionBy("doc_id", "text_hash").orderBy("n")
-    runs = later.select("doc_id", "text_hash", "n", "start", "size", "words").distinct()
-    runs = runs.withColumn("run", F.col("n") - F.row_number().over(in_text))
-    spans = runs.groupBy("doc_id", "text_hash", "run").agg(
-        F.min("start").alias("start"), F.max(F.col("start") + F.col("size")).alias("end"), F.sum("words").alias("words")
+    repeated = written(first.where("times > 1").select("digest", "clause", "whole"), "repeated_units")
+    later = found.join(repeated, "digest").withColumn("line", F.col("line") & (place > F.col("whole")))
+    later = later.where(F.col("line") | (clause & (place > F.col("clause")))).withColumn("end", F.col("start") + F.col("size"))
+    later = later.select(*row, "start", "end", "words", "n", "line").distinct()
+
+    # A line stands before its clauses, which all occurred earlier with it.
+    in_text = Window.partitionBy(*row).orderBy("start", F.desc("end"), F.desc("line"))
+    so_far = in_text.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    runs = later.withColumns(
+        {
+            "run": F.col("n") - F.count("n").over(so_far),
+            "line_end": F.max(F.when(F.col("line"), F.col("end"))).over(so_far),
+        }
     )
-    return spans.where(F.col("words") >= min_words).drop("run")
+    runs = runs.withColumn("run_words", F.sum("words").over(Window.partitionBy(*row, "run")))
+    kept = runs.where((F.col("end") <= F.col("line_end")) | (F.col("run_words") >= min_words))
+    before = F.max("end").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
+    spans = kept.withColumn("opens", F.coalesce(F.col("start") > before, F.lit(True)).cast("int"))
+    spans = spans.withColumn("span", F.sum("opens").over(so_far)).groupBy(*row, "span")
+    return spans.agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("words")).drop("span")
 
 
 def run_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Passages of each document that an earlier place of the corpus already holds."""
-    return repeated_spans(read_table(spark, tables_dir, "documents"))
+    """Lines and passages of each document that an earlier place of the corpus already holds."""
+    found = repeated_spans(read_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", F.col("_row1").alias("text_hash"), "start", "end", "words")

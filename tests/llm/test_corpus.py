@@ -60,6 +60,14 @@ def test_repeated_passages_keep_the_earliest(spark):
     assert texts[1][spans[0]["start"] : spans[0]["end"]].strip() == " ".join(clauses[1:])
 
 
+def test_repeated_lines_are_reported_whatever_their_length(spark):
+    long = " ".join(_words(20, 9)) + ", " + " ".join(_words(21, 4)) + "."
+    texts = [f"{long}\nShort line\n* * *\nalone here", f"other words\n{long}\nnew\nshort line\n* * *\n", "Short line", "A short line, alone here"]
+    found = substring_dedup.repeated_spans(_docs(spark, texts)).orderBy("doc_id", "start").collect()
+    got = [(r["doc_id"], texts[r["doc_id"]][r["start"] : r["end"]], r["words"]) for r in found]
+    assert got == [(1, f"{long}\n", 13), (1, "short line\n* * *\n", 2), (2, "Short line", 2)]
+
+
 def test_secrets_are_found_and_numbers_are_not(spark):
     texts = [f'in {i} token = "{i:02d}{KEY[2:]}" here' for i in range(30)] + [f"card 45391488034364{i:02d} paid" for i in range(30)]
     texts += [None, "", "nothing", f'token = "{KEY}" and card 4539148803436467 paid']
