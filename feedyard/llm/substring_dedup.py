@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedyard.llm.spans import row_keys
+from feedyard.llm.spans import replace_spans, row_keys
 from feedyard.session import read_table, written
 
 MIN_WORDS = 25
@@ -108,6 +108,14 @@ def repeated_spans(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     return spans.agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("words")).drop("span")
 
 
+def without_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """``docs`` with all that occurred earlier cut out of ``text``; all rows and other columns stay.
+
+    ``repeated_spans`` of the same ``docs`` tells what was cut, in offsets of the original texts.
+    """
+    return replace_spans(docs, repeated_spans(docs, min_words))
+
+
 def run_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines and passages of each document that an earlier place of the corpus already holds."""
     found = repeated_spans(read_table(spark, tables_dir, "documents"))

@@ -68,6 +68,17 @@ def test_repeated_lines_are_reported_whatever_their_length(spark):
     assert got == [(1, f"{long}\n", 13), (1, "short line\n* * *\n", 2), (2, "Short line", 2)]
 
 
+def test_later_occurrences_are_cut_out_of_the_texts(spark):
+    passage = " ".join(" ".join(_words(40 + i, 7)) + "." for i in range(6))
+    texts = [f"Start. {passage} End.", f"Other start. {passage} Other end.\nLast line", None, "", "last line\nkept"]
+    docs = _docs(spark, texts)
+    clean = substring_dedup.without_repeats(docs)
+    assert clean.columns == docs.columns
+    assert {r["doc_id"]: r["text"] for r in clean.collect()} == {
+        0: texts[0], 1: "Other start. Other end.\nLast line", 2: None, 3: "", 4: "kept"
+    }
+
+
 def test_secrets_are_found_and_numbers_are_not(spark):
     texts = [f'in {i} token = "{i:02d}{KEY[2:]}" here' for i in range(30)] + [f"card 45391488034364{i:02d} paid" for i in range(30)]
     texts += [None, "", "nothing", f'token = "{KEY}" and card 4539148803436467 paid']
