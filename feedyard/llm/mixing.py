@@ -28,9 +28,9 @@ SMALL_SOURCES = 100_000
 HALVINGS = 4  # halvings of the exponent's range decided by one job
 
 
-def n_words(text: Column) -> Column:
-    """Words of a text, the measure of its tokens here; null and blank texts have none."""
-    return F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0)).cast("long")
+def n_bytes(text: Column) -> Column:
+    """UTF-8 bytes of a text, which measure scripts with and without blanks alike; null texts have none."""
+    return F.coalesce(F.octet_length(text), F.lit(0)).cast("long")
 
 
 def _bisect(totals: DataFrame, measure, holds, rounds: int = 8) -> tuple[float, float]:
@@ -76,16 +76,21 @@ def _permuted(block: Column, turn: Column, source: Column, seed: int) -> Column:
 
 
 def mixed(
-    docs: DataFrame, max_repeats: float | None = MAX_REPEATS, entropy: float | None = None, seed: int = 7
+    docs: DataFrame,
+    max_repeats: float | None = MAX_REPEATS,
+    entropy: float | None = None,
+    seed: int = 7,
+    tokens: Column | None = None,
 ) -> DataFrame:
     """Rows of ``docs`` as often as their source's weight asks, each at least once.
 
     Adds ``_pass`` (from 0), ``_order`` (0 to 1: reading in this order keeps the
     weights throughout), ``_weight`` of the source and ``_tokens``.  A null
-    source is a source of its own.  Texts without words count as one token.
+    source is a source of its own.  ``tokens`` is the token count of a row; without
+    it, the bytes of its text stand for it.  Every row counts as one token at least.
     """
     source = F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit(""))
-    tokens = F.greatest(n_words(F.col("text")), F.lit(1))
+    tokens = F.greatest((n_bytes(F.col("text")) if tokens is None else tokens).cast("long"), F.lit(1))
     block = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(BLOCKS))
     sized = docs.select(source.alias("s"), block.alias("block"), tokens.alias("n"))
     blocks = reliable_checkpoint(sized.groupBy("s", "block").agg(F.sum("n").alias("n")))

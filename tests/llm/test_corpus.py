@@ -105,6 +105,16 @@ def test_mixture_repeats_small_sources_within_the_limit(spark):
     assert mixing.mixed(big.limit(0)).count() == 0
 
 
+def test_mixture_counts_text_without_blanks(spark):
+    spaced = _docs(spark, ["one two three four five six"] * 200, "spaced")
+    dense = _docs(spark, ["一二三四五六七八九"] * 200, "dense").withColumn("doc_id", F.col("doc_id") + 1000)
+    docs = spaced.unionByName(dense)
+    assert mixing.mixed(docs).where("source = 'dense'").count() == 200
+    counted = mixing.mixed(docs, tokens=F.when(F.col("source") == "dense", 10).otherwise(20))
+    assert {r["_tokens"] for r in counted.collect()} == {10, 20}
+    assert counted.where("source = 'dense'").count() == pytest.approx(400, rel=0.1)
+
+
 def test_exponent_meets_an_entropy(spark):
     shares = [0.7, 0.2, 0.1]
     totals = spark.createDataFrame([(str(i), s) for i, s in enumerate(shares)], "source string, share double")
