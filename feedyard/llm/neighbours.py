@@ -35,6 +35,12 @@ _NEAR = "array<struct<score:double,v:bigint,done:boolean>>"
 _PAIRS = pa.list_(pa.struct([("u", pa.int64()), ("v", pa.int64()), ("score", pa.float64())]))
 
 
+def _best_first(near: Column) -> Column:
+    """Structs of ``score, v, done`` by falling score; equal scores by rising ``v``."""
+    keyed = F.transform(near, lambda e: F.struct((-e["score"]).alias("order"), e["v"].alias("v"), e["done"].alias("done")))
+    return F.transform(F.sort_array(keyed), lambda e: F.struct((-e["order"]).alias("score"), e["v"].alias("v"), e["done"].alias("done")))
+
+
 def _packed(vectors: pa.Array) -> pa.Array:
     """Each list of floats as packed 64-bit floats; null unless all are finite and one is not zero."""
     out = []
@@ -72,12 +78,12 @@ def _closest(groups: pa.Array) -> pa.Array:
 
 
 def _better(query: pa.Array, least: pa.Array, near: pa.Array) -> pa.Array:
-    """Neighbours of an expanded node whose inner product with the query beats ``least``."""
+    """Neighbours of an expanded node whose inner product with the query reaches ``least``; ids decide between equals."""
     out = []
     for q, t, group in zip(query, least.to_pylist(), near):
         members = group.values
         scores = _matrix(members.field("vec")) @ np.frombuffer(q.as_py(), "<f8")
-        found = np.flatnonzero(scores > t)
+        found = np.flatnonzero(scores >= t)
         ids = members.field("node").to_numpy()[found]
         out.append([{"v": v, "score": s} for v, s in zip(ids.tolist(), scores[found].tolist())])
     return pa.array(out, pa.list_(pa.struct([("v", pa.int64()), ("score", pa.float64())])))
@@ -168,7 +174,7 @@ def search(queries: DataFrame, nodes: DataFrame, graph: DataFrame) -> DataFrame:
     first = graph.groupBy("u").agg(F.collect_list(entry(F.col("score"), F.col("v"), F.lit(False))).alias("near"))
     own = F.array(entry(F.arrow_udf(_squares, "double")("vec"), F.col("node"), F.lit(True)))
     beam = queries.join(first, queries["node"] == first["u"], "left").select(
-        "node", "vec", F.sort_array(F.concat(own, F.coalesce("near", F.array().cast(_NEAR))), asc=False).alias("near")
+        "node", "vec", _best_first(F.concat(own, F.coalesce("near", F.array().cast(_NEAR)))).alias("near")
     )
     beam = reliable_checkpoint(beam)
     while True:
@@ -182,7 +188,7 @@ def search(queries: DataFrame, nodes: DataFrame, graph: DataFrame) -> DataFrame:
         new = each.groupBy("node").agg(F.collect_list(entry(F.col("score"), F.col("v"), F.lit(False))).alias("new"))
         done = F.transform("near", lambda e: entry(e["score"], e["v"], F.lit(True)))
         fresh = F.filter(F.coalesce("new", F.array().cast(_NEAR)), lambda e: ~F.array_contains(F.col("near")["v"], e["v"]))
-        merged = F.slice(F.sort_array(F.concat(done, fresh), asc=False), 1, BEAM)
+        merged = F.slice(_best_first(F.concat(done, fresh)), 1, BEAM)
         beam = reliable_checkpoint(beam.join(new, "node", "left").select("node", "vec", merged.alias("near")))
 
 

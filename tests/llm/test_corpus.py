@@ -151,6 +151,14 @@ def test_neighbours_of_few_vectors_are_exact(spark):
     assert [(r["query_id"], r["rank"], r["vec_id"]) for r in found] == want
 
 
+def test_equal_scores_at_the_cut_keep_the_least_ids(spark):
+    # All score 1 with the first vector and differ in their other numbers.
+    rows = [(i, [1.0] + [float(i == j) for j in range(1, 41)]) for i in range(41)]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    found = neighbours.nearest(frame, F.col("vec_id") == 0, k=5).orderBy("rank").collect()
+    assert [r["vec_id"] for r in found] == [1, 2, 3, 4, 5]
+
+
 def test_pipeline_stages_return_documents_and_tokens(spark, sf0001):
     found = corpus_pipeline.run(spark, sf0001)
     assert {"doc_id", "ids", "n_tokens"} <= set(found.columns)
