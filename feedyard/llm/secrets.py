@@ -1,7 +1,7 @@
 """Secret scan: long random-looking strings, with false positives removed by a random forest.
 
 Candidates are runs of at least ``MIN_CHARS`` credential characters with a
-digit.  Some can be labelled at once, because an assignment or a published key
+digit, and all values assigned to a credential's name.  Some can be labelled at once, because an assignment or a published key
 format proves a secret, or a number, host name, date or identifier format
 proves the opposite.  A forest trained on those labelled findings scores every
 candidate from its length, changes of character class, dictionary words, path
@@ -24,15 +24,28 @@ from feedyard.llm.spans import replace_spans, row_keys
 from feedyard.session import read_table, reliable_checkpoint
 
 MIN_CHARS = 16
-CHARS = r"A-Za-z0-9+/=_.\-"
-CANDIDATE = rf"(?<![{CHARS}])(?=[{CHARS}&&[^0-9]]*+[0-9])[{CHARS}]{{{MIN_CHARS},}}+"
 CONTEXT_CHARS = 60
 FILLER = "[secret]"
 #: Labelled findings of either kind that the forest is trained on, at most.
 TRAINING_FINDINGS = 10_000
 
-CREDENTIAL_WORDS = r"(?i)(token|secret|passw(or)?d|passwd|pwd|api[_-]?key|access[_-]?key|private[_-]?key|auth|bearer|credential)"
+PASSWORD_WORDS = r"(?i)(passw(or)?d|passwd|pwd)"
+CREDENTIAL_WORDS = (
+    r"(?i)(token|secret|passw(or)?d|passwd|pwd|api[_-]?key|access[_-]?key|private[_-]?key|auth(?!or(?!i))|bearer|credential)"
+)
 ASSIGNED = r"""["']?\s*(:|=|=>|:=)\s*["']?$"""
+CHARS = r"A-Za-z0-9+/_.\-"
+#: The place after a credential's name and an assignment; the cheap test for a sign of assignment comes first.
+_AFTER_NAME = rf"""(?<=[:=>][\s"']{{0,4}})(?<={CREDENTIAL_WORDS}\w{{0,40}}["']?\s{{0,3}}(?:=>|:=|:|=)\s{{0,3}}"""
+_QUOTED = rf"""{_AFTER_NAME}["'])[^"'\n]+(?=["'])"""
+#: Ends before the next parameter of a URL and before closing punctuation.
+_BARE = rf"""{_AFTER_NAME}["']?)[^\s"'&]+(?:&(?!\w+=)[^\s"'&]*)*(?<![.,;:)\]}}>])"""
+#: Not a name with a value assigned; "=" belongs to a value as padding at its end only.
+_LONG = (
+    rf"""(?<![{CHARS}])(?![A-Za-z_][\w.\-]*+=["']?[^\s="'])(?=[{CHARS}&&[^0-9]]*+[0-9])"""
+    rf"[{CHARS}]{{{MIN_CHARS - 1},}}[{CHARS}&&[^.]](?:=+(?![{CHARS}]))?"
+)
+CANDIDATE = f"(?:{_QUOTED}|{_BARE}|{_LONG})"
 HARMLESS_WORDS = r"(?i)\b(example|sample|test|dummy|commit|sha\d*|md5|checksum|digest|uuid|card|phone|order|isbn|version)\b"
 #: Formats that providers publish for their keys.
 KEY_FORMATS = (
@@ -44,6 +57,10 @@ OTHER_FORMATS = (
     r"^([0-9.+-]+|[0-9]{4}-[0-9]{2}-[0-9]{2}T?[0-9.-]*|[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"
     r"|([A-Za-z0-9-]*[.])*[A-Za-z0-9-]+[.](com|org|net|edu|io|html?|json|txt|png|jpg|py|js)[.]?)$"
 )
+#: What programs assign instead of a value: constants, calls and look-ups.
+CODE = r"^((?i:none|null|nil|true|false|undefined)|[A-Za-z_][A-Za-z0-9_.]*[(\[].*|[$][{(].*)$"
+#: A word of prose, as after "the secret: ".
+PLAIN_WORD = r"^\p{L}[\p{Ll}'-]*$"
 #: Words common in host names, paths and identifiers.
 DICTIONARY = """
 access account admin api app archive asset auth backup bin blob bucket build cache client cloud com common config content
@@ -86,8 +103,10 @@ def candidates(docs: DataFrame) -> DataFrame:
 
 def known_label(value: Column, before: Column) -> Column:
     """1 for proven secrets, 0 for proven others, null where no rule decides."""
-    assigned = before.rlike(CREDENTIAL_WORDS + r"\w*" + ASSIGNED)
-    return F.when(value.rlike(KEY_FORMATS), 1).when(value.rlike(OTHER_FORMATS), 0).when(assigned, 1)
+    named = lambda words: before.rlike(words + r"\w*" + ASSIGNED)
+    prose = before.rlike(r":\s+$") & value.rlike(PLAIN_WORD)
+    by_format = F.when(value.rlike(KEY_FORMATS), 1).when(value.rlike(CODE), 0).when(named(PASSWORD_WORDS), 1)
+    return by_format.when(value.rlike(OTHER_FORMATS) | prose, 0).when(named(CREDENTIAL_WORDS), 1)
 
 
 def measures(value: Column, before: Column, after: Column) -> dict[str, Column]:
@@ -139,7 +158,9 @@ def scan(docs: DataFrame) -> DataFrame:
         scored = found.withColumn("probability", F.coalesce("label", F.lit(1)).cast("double"))
     else:
         measured = found.withColumns(measures(F.col("value"), F.col("before"), F.col("after")))
-        scored = forest.transform(measured).withColumn("probability", vector_to_array("probability")[1])
+        scored = forest.transform(measured).withColumn(
+            "probability", F.coalesce(F.col("label").cast("double"), vector_to_array("probability")[1])
+        )
     return scored.select("doc_id", *row_keys(), "start", "end", "value", "probability", (F.col("probability") >= 0.5).alias("is_secret"))
 
 

@@ -94,6 +94,26 @@ def test_secrets_are_found_and_numbers_are_not(spark):
     assert secrets.scan(docs.limit(0)).count() == 0
 
 
+def test_secrets_in_assignments_are_cut_out_whole(spark):
+    # All credentials here are made up for the test.
+    aws = "AKIA" + "ABCDEFGH12345678"
+    cases = {
+        f"API_KEY={KEY}": "API_KEY=[secret]",
+        f"export AWS_ACCESS_KEY_ID={aws}\nnext": "export AWS_ACCESS_KEY_ID=[secret]\nnext",
+        f"The key is {aws}.": "The key is [secret].",
+        "password: Summer2024!x": "password: [secret]",
+        "my password = 'correct horse'.": "my password = '[secret]'.",
+        "SERVICE_2_LONG_API_TOKEN=abcdefgh": "SERVICE_2_LONG_API_TOKEN=[secret]",
+        "https://a.org/?token=abc1&user=joe": "https://a.org/?token=[secret]&user=joe",
+        f"secret = {KEY}==": "secret = [secret]",
+        "Author: Smith": "Author: Smith",
+        "The secret: nobody knew.": "The secret: nobody knew.",
+        "token = next_token(line)": "token = next_token(line)",
+    }
+    clean = secrets.redacted(_docs(spark, list(cases))).orderBy("doc_id").collect()
+    assert [r["text"] for r in clean] == list(cases.values())
+
+
 def test_mixture_repeats_small_sources_within_the_limit(spark):
     big = _docs(spark, ["one two three four"] * 400, "big")
     small = _docs(spark, ["one two three four"] * 40, None).withColumn("doc_id", F.col("doc_id") + 1000)
