@@ -63,9 +63,11 @@ def variant_kind(v) -> Column:
     )
 
 
-def records(responses: DataFrame, fields: list[str], types: dict[str, str] | None = None) -> DataFrame:
+def records(responses: DataFrame, fields: list[str], types: dict[str, str] | None = None, only_objects: bool = False) -> DataFrame:
     """One row per array element that is an object, for usable responses.
 
+    With ``only_objects``, responses that hold an element of another kind give no rows.
+
     Columns: ``response_id``, ``requested_at``, ``endpoint``, ``record_no``
     (position in the array from 1) and the requested top-level fields
     (string unless ``types`` says otherwise).  Other keys are dropped; a
@@ -75,9 +77,10 @@ def records(responses: DataFrame, fields: list[str], types: dict[str, str] | Non
     schema = ", ".join(f"`{f}`: {types.get(f, 'string')}" for f in fields)
     d = with_document(responses).where(F.col("elements").isNotNull())
     texts = F.from_json(F.col("body"), "array<string>")
-    is_obj = F.transform(
-        F.col("elements"), lambda x: F.try_variant_get(x, "$", "map<string,variant>").isNotNull()
-    )
+    is_object = lambda x: F.try_variant_get(x, "$", "map<string,variant>").isNotNull()
+    is_obj = F.transform(F.col("elements"), is_object)
+    if only_objects:
+        d = d.where(F.forall("elements", is_object))
     z = d.select(
         "response_id",
         "requested_at",

@@ -7,7 +7,9 @@ Policies:
 * ``partial``: as above, but times and point keep their first values;
 * ``poll_time``: an id only takes a version polled later than the one it
   holds (ties: greater file name), so arrival order and batching do not
-  matter.
+  matter; a version without a time counts as the earliest;
+* ``replay``: every file comes after the starting table, and files apply in
+  order of their poll time (ties: file name), however they arrive.
 
 Every batch checks each file whole (null or repeated id, over-long id,
 category or severity), reports rejected files and merges the accepted ones.
@@ -27,7 +29,7 @@ from feedyard.schemas import ROAD_FIELDS, ROAD_FROZEN_FIELDS, ROAD_RECORD, ROAD_
 from feedyard.storage import VersionedTable
 from feedyard.streaming.landing import landed_stream, run_available
 
-POLICIES = ("arrival", "partial", "poll_time")
+POLICIES = ("arrival", "partial", "poll_time", "replay")
 KEYS = ["report_date", "category", "severity"]
 
 
@@ -53,7 +55,7 @@ def changed_rows(base: DataFrame, accepted: DataFrame, policy: str) -> DataFrame
     """Rows of ``base``'s columns for every id that the accepted files insert or change."""
     if policy not in POLICIES:
         raise ValueError(f"unknown policy {policy}")
-    order = F.struct(F.col("snapshot_ts" if policy == "poll_time" else "landed_at").alias("at"), "source_file")
+    order = F.struct(F.col("snapshot_ts" if policy in ("poll_time", "replay") else "landed_at").alias("at"), "source_file")
     batch = accepted.groupBy("id").agg(
         F.max(F.struct(order.alias("order"), "snapshot_ts", *ROAD_VALUE_FIELDS)).alias("new"),
         F.min(F.struct(order.alias("order"), *ROAD_FROZEN_FIELDS)).alias("start"),
@@ -63,16 +65,16 @@ def changed_rows(base: DataFrame, accepted: DataFrame, policy: str) -> DataFrame
     known, last, new = F.col("old").isNotNull(), F.col("old._last"), F.col("new.order")
     # A starting row names no file; an equal poll time does not replace it.
     tie = (new["at"] == last["at"]) & last["source_file"].isNotNull() & (new["source_file"] > last["source_file"])
-    later = last.isNull() | (new["at"] > last["at"]) | F.coalesce(tie, F.lit(False))
+    untimed = last["at"].isNull() & new["at"].isNotNull()
+    later = last.isNull() | untimed | F.coalesce((new["at"] > last["at"]) | tie, F.lit(False))
     newest = lambda c, source: F.when(later, source).otherwise(F.col(f"old.{c}")).alias(c)
-    if policy == "partial":
-        earlier = ~known | (F.col("start.order") < F.col("old._first"))
-        first = lambda c, source: F.when(earlier, source).otherwise(F.col(f"old.{c}")).alias(c)
-        values = [first(c, F.col(f"start.{c}")) if c in ROAD_FROZEN_FIELDS else newest(c, F.col(f"new.{c}")) for c in ROAD_VALUE_FIELDS]
-        began = first("_first", F.col("start.order"))
-        changes = later | F.coalesce(earlier, F.lit(False))
-    else:
-        values, began, changes = [newest(c, F.col(f"new.{c}")) for c in ROAD_VALUE_FIELDS], F.col("start.order").alias("_first"), later
+    # Null, so not earlier, for rows of the starting table.
+    earlier = ~known | (F.col("start.order") < F.col("old._first"))
+    first = lambda c, source: F.when(earlier, source).otherwise(F.col(f"old.{c}")).alias(c)
+    frozen = ROAD_FROZEN_FIELDS if policy == "partial" else []
+    values = [first(c, F.col(f"start.{c}")) if c in frozen else newest(c, F.col(f"new.{c}")) for c in ROAD_VALUE_FIELDS]
+    began = first("_first", F.col("start.order"))
+    changes = later | F.coalesce(earlier, F.lit(False))
     rows = both.where(changes).select("id", *values, newest("extracted_at", F.col("new.snapshot_ts")), newest("_last", new), began)
     return rows.select(*SILVER_COLUMNS, *HIDDEN)
 
