@@ -106,41 +106,57 @@ def object_records(responses: DataFrame) -> DataFrame:
     )
 
 
-def leaves(objects: DataFrame, keys: list[str]) -> DataFrame:
-    """Walk nested objects into one row per leaf: (keys..., path, kind, text_value).
+def nesting(value) -> Column:
+    """How deep the objects of a variant value are nested; an object without others counts 1.
+
+    Read off its type, so lists of objects count too.  Key names that could be
+    taken for a type stand in back-quotes and are removed first.
+    """
+    plain = F.regexp_replace(F.schema_of_variant(value), "`(?:[^`]|``)*+`", "")
+    marks = F.regexp_extract_all(plain, F.lit("(OBJECT|ARRAY)?[<>]"), F.lit(0))
+    start = F.struct(F.lit(0).alias("now"), F.lit(0).alias("most"))
+
+    def step(seen: Column, mark: Column) -> Column:
+        now = seen["now"] + F.when(mark == ">", -1).otherwise(1)
+        return F.struct(now.alias("now"), F.greatest(seen["most"], now).alias("most"))
+
+    return F.aggregate(marks, start, step, lambda seen: seen["most"])
+
+
+def _members(value: Column, path: Column | None = None) -> Column:
+    """The members of an object as an array of ``path, v``; null for other values."""
+    named = lambda key: key if path is None else F.concat_ws(".", path, key)
+    entries = F.map_entries(F.try_variant_get(value, "$", "map<string,variant>"))
+    return F.transform(entries, lambda m: F.struct(named(m["key"]).alias("path"), m["value"].alias("v")))
+
+
+def _opened(entry: Column) -> Column:
+    """The members of an entry, or the entry itself if it has none."""
+    below = _members(entry["v"], entry["path"])
+    return F.when(F.size(below) > 0, below).otherwise(F.array(entry))
+
+
+def with_leaves(objects: DataFrame) -> DataFrame:
+    """Replace ``value`` by ``leaves``, an array of ``path, kind, text_value`` for each record.
 
     Leaves are strings, numbers, booleans, nulls, lists (not entered) and
-    empty objects; paths join keys with '.'.  The walk goes one nesting level
-    per step: each step explodes the non-empty objects of the previous one.
-    A step that finds no further object stops the walk, so the number of
-    steps is the nesting depth of the data.
+    empty objects; paths join keys with '.'.  ``objects`` should be stored
+    rows: their greatest nesting is found first, then one pass over them opens
+    all levels.
     """
-    frontier = objects.select(*keys, F.lit(None).cast("string").alias("prefix"), F.col("value"))
-    out = None
-    while True:
-        kids = frontier.select(
-            *keys,
-            "prefix",
-            F.explode(F.try_variant_get(F.col("value"), "$", "map<string,variant>")).alias("k", "v"),
-        )
-        kids = kids.select(
-            *keys,
-            F.when(F.col("prefix").isNull(), F.col("k")).otherwise(F.concat_ws(".", "prefix", "k")).alias("path"),
-            F.col("v"),
-            variant_kind("v").alias("kind"),
-            F.size(F.try_variant_get(F.col("v"), "$", "map<string,variant>")).alias("width"),
-        )
-        nested = (F.col("kind") == "object") & (F.col("width") > 0)
-        leaf = kids.where(~nested).select(
-            *keys,
-            "path",
-            "kind",
-            F.when(F.col("kind") == "string", F.try_variant_get(F.col("v"), "$", "string")).alias("text_value"),
-        )
-        out = leaf if out is None else out.unionByName(leaf)
-        frontier = kids.where(nested).select(*keys, F.col("path").alias("prefix"), F.col("v").alias("value"))
-        if frontier.isEmpty():
-            return out
+    types = objects.groupBy(F.schema_of_variant("value")).agg(F.first("value").alias("value"))
+    depth = types.agg(F.max(nesting(F.col("value")))).first()[0] or 1
+    found = objects.withColumn("leaves", _members(F.col("value"))).drop("value")
+    for _ in range(depth - 1):
+        found = found.withColumn("leaves", F.flatten(F.transform("leaves", _opened)))
+    text = lambda v: F.when(variant_kind(v) == "string", F.try_variant_get(v, "$", "string"))
+    shown = lambda e: F.struct(e["path"].alias("path"), variant_kind(e["v"]).alias("kind"), text(e["v"]).alias("text_value"))
+    return found.withColumn("leaves", F.transform("leaves", shown))
+
+
+def leaves(objects: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per leaf of each record: (keys..., path, kind, text_value)."""
+    return with_leaves(objects.select(*keys, "value")).select(*keys, F.inline("leaves"))
 
 
 def repeated_ids(elements: Column) -> Column:

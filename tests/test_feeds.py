@@ -132,3 +132,14 @@ def test_repeated_keys_deep_leaves_and_large_bodies_are_read(spark):
     assert [r["id"] for r in records] == ["y"]
     found = payloads.leaves(payloads.object_records(responses.where("response_id = 1")), ["response_id"]).collect()
     assert [r["text_value"] for r in found] == ["end"]
+
+
+def test_leaves_that_share_a_path_count_their_record_once(spark):
+    bodies = ['[{"a.b": 1, "a": {"b": "x", "OBJECT<": {"c>": {"d": []}}}}, {"a.b": null}, {}]', "[]"]
+    rows = [(i, "road/disruption", 200, b) for i, b in enumerate(bodies)]
+    made_up = spark.createDataFrame(rows, "response_id long, endpoint string, http_status int, body string")
+    responses = made_up.selectExpr("*", "timestamp_ntz'2030-03-04 00:00:00' AS requested_at")
+    found = {r["path"]: (r["records_with"], r["share"], r["kinds"]) for r in feeds.schema_drift(responses).collect()}
+    assert found == {"a.b": (2, 2 / 3, ["null", "number", "string"]), "a.OBJECT<.c>.d": (1, 1 / 3, ["list"])}
+    assert feeds.flatten_records(responses).where("path = 'a.b'").count() == 3
+    assert feeds.flatten_records(responses.where("response_id = 1")).count() == 0
