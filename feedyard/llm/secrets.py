@@ -1,33 +1,44 @@
-"""Secret scan: long random-looking strings, with false positives removed by a random forest.
+"""Secret scan: credentials in texts, with false positives removed by a random forest.
 
 Candidates are runs of at least ``MIN_CHARS`` credential characters with a
-digit, and all values assigned to a credential's name.  Some can be labelled at once, because an assignment or a published key
-format proves a secret, or a number, host name, date or identifier format
-proves the opposite.  A forest trained on those labelled findings scores every
-candidate from its length, changes of character class, dictionary words, path
-parts and neighbouring words, and so also judges the candidates that no rule
-knows.
-
-All steps are DataFrame expressions and Spark ML.
+digit, and all values assigned to a credential's name.  A forest judges every
+one of them from its length, changes of character class, dictionary words, path
+parts and neighbouring words.  It learns from labelled findings: those the
+caller has, invented examples of usual forms, and candidates of the corpus that
+a published key format or an assignment proves to be secrets, or a number, host
+name, date or identifier format proves to be none.
+
+A text is matched once.  The trees become column expressions, so verdicts and
+redaction need nothing but the row itself: no text moves between tasks.  All
+steps are DataFrame expressions and Spark ML.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
+import random
+import re
+import string
+import uuid
+from dataclasses import dataclass
+
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedyard.llm.spans import replace_spans, row_keys
+from feedyard.llm.spans import row_keys
 from feedyard.session import read_table, reliable_checkpoint
 
 MIN_CHARS = 16
 CONTEXT_CHARS = 60
 FILLER = "[secret]"
-#: Labelled findings of either kind that the forest is trained on, at most.
+#: Documents whose candidates the forest may learn from, about, and labelled findings of either kind, at most.
+TRAINING_DOCUMENTS = 50_000
 TRAINING_FINDINGS = 10_000
+FINDING = "before string, value string, after string, label int"
+#: Stands around candidates while a text is in pieces; where a text has it, ESCAPE stands in for it.
+MARK, ESCAPE = "\x01", "\x02"
+CLOSING = ".,;:)]}>"
 
 PASSWORD_WORDS = r"(?i)(passw(or)?d|passwd|pwd)"
 CREDENTIAL_WORDS = (
@@ -37,9 +48,9 @@ ASSIGNED = r"""["']?\s*(:|=|=>|:=)\s*["']?$"""
 CHARS = r"A-Za-z0-9+/_.\-"
 #: The place after a credential's name and an assignment; the cheap test for a sign of assignment comes first.
 _AFTER_NAME = rf"""(?<=[:=>][\s"']{{0,4}})(?<={CREDENTIAL_WORDS}\w{{0,40}}["']?\s{{0,3}}(?:=>|:=|:|=)\s{{0,3}}"""
-_QUOTED = rf"""{_AFTER_NAME}["'])[^"'\n]+(?=["'])"""
-#: Ends before the next parameter of a URL and before closing punctuation.
-_BARE = rf"""{_AFTER_NAME}["']?)[^\s"'&]+(?:&(?!\w+=)[^\s"'&]*)*(?<![.,;:)\]}}>])"""
+_QUOTED = rf"""{_AFTER_NAME}["'])[^"'\n]++(?=["'])"""
+#: Ends before the next parameter of a URL.  Possessive groups take no stack, however long the value.
+_BARE = rf"""{_AFTER_NAME}["']?)(?!&\w++=)[^\s"'](?:[^\s"'&]++|&(?!\w++=))*+"""
 #: Not a name with a value assigned; "=" belongs to a value as padding at its end only.
 _LONG = (
     rf"""(?<![{CHARS}])(?![A-Za-z_][\w.\-]*+=["']?[^\s="'])(?=[{CHARS}&&[^0-9]]*+[0-9])"""
@@ -72,33 +83,35 @@ value version video view web with www year your
 """.split()
 
 
-def candidates(docs: DataFrame) -> DataFrame:
-    """``doc_id``, row keys, ``start``, ``end``, ``value`` and the text around each candidate.
+def _pieces(text: Column) -> Column:
+    """A text cut at its candidates, which are the pieces with odd numbers from 0."""
+    escaped = F.replace(F.replace(text, F.lit(ESCAPE), F.lit(ESCAPE + "b")), F.lit(MARK), F.lit(ESCAPE + "a"))
+    return F.split(F.regexp_replace(escaped, CANDIDATE, f"{MARK}$0{MARK}"), MARK, -1)
+
+
+def _restored(piece: Column) -> Column:
+    return F.replace(F.replace(piece, F.lit(ESCAPE + "a"), F.lit(MARK)), F.lit(ESCAPE + "b"), F.lit(ESCAPE))
+
 
-    Rows that repeat doc_id and text are reported once.  Null and empty texts have none.
+def _findings(pieces: Column) -> Column:
+    """One struct for each candidate: ``gap``, the characters since the last one, ``raw``, its own, and what is judged.
+
+    Closing punctuation is no part of a value unless a quote follows; a value of nothing else is empty and no secret.
     """
-    text = F.col("text")
-    keys = row_keys()
-    found = docs.where(text.rlike(CANDIDATE)).select(
-        "doc_id",
-        *[k.alias(n) for n, k in keys.items()],
-        F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)).alias("values"),
-        F.split(text, CANDIDATE, -1).alias("between"),
-    )
-    # The text before value i is piece i, the text after it piece i + 1.
-    around = F.transform(
-        "values",
-        lambda v, i: F.struct(
-            v.alias("value"),
-            F.length(F.get("between", i)).alias("gap"),
-            F.right(F.get("between", i), F.lit(CONTEXT_CHARS)).alias("before"),
-            F.left(F.get("between", i + 1), F.lit(CONTEXT_CHARS)).alias("after"),
-        ),
-    )
-    rows = found.select("doc_id", *keys, F.posexplode(around).alias("n", "c")).select("doc_id", *keys, "n", "c.*")
-    upto = F.sum(F.col("gap") + F.length("value")).over(Window.partitionBy(*keys).orderBy("n"))
-    placed = rows.dropDuplicates([*keys, "n"]).withColumn("end", upto.cast("int"))
-    return placed.withColumn("start", F.col("end") - F.length("value")).drop("gap", "n")
+
+    def finding(piece: Column, i: Column) -> Column:
+        following = F.get(pieces, i + 1)
+        core = F.rtrim(piece, F.lit(CLOSING))
+        value = F.when((core != "") & F.left(following, F.lit(1)).isin("'", '"'), piece).otherwise(core)
+        return F.struct(
+            F.length(_restored(F.get(pieces, i - 1))).alias("gap"),
+            F.length(_restored(piece)).alias("raw"),
+            F.right(F.get(pieces, i - 1), F.lit(CONTEXT_CHARS)).alias("before"),
+            _restored(value).alias("value"),
+            F.left(F.concat(F.substring(piece, F.length(value) + 1, F.length(piece)), following), F.lit(CONTEXT_CHARS)).alias("after"),
+        )
+
+    return F.array_compact(F.transform(pieces, lambda p, i: F.when(i % 2 == 1, finding(p, i))))
 
 
 def known_label(value: Column, before: Column) -> Column:
@@ -111,66 +124,165 @@ def known_label(value: Column, before: Column) -> Column:
 
 def measures(value: Column, before: Column, after: Column) -> dict[str, Column]:
     """What the forest sees of a candidate."""
-    n = F.length(value)
+    n = F.greatest(F.length(value), F.lit(1))
     share = lambda pattern: F.regexp_count(value, F.lit(pattern)) / n
     runs = F.regexp_count(value, F.lit(r"[a-z]+|[A-Z]+|[0-9]+|[^A-Za-z0-9]+"))
     flag = lambda c: c.cast("double")
     return {
-        "m_length": F.least(n, F.lit(200)).cast("double"),
-        "m_transitions": (runs - 1) / n,
-        "m_digits": share("[0-9]"),
-        "m_capitals": share("[A-Z]"),
-        "m_beyond_hex": share("[g-zG-Z]"),
-        "m_dictionary": 1 - F.length(F.regexp_replace(F.lower(value), "|".join(sorted(DICTIONARY, key=len, reverse=True)), "")) / n,
-        "m_path": share("[/.]"),
-        "m_in_path": flag(before.rlike(r"[/:@\\]$") | after.rlike(r"^[:@\\]")),
-        "m_assigned": flag(before.rlike(ASSIGNED)),
-        "m_credential_word": flag(before.rlike(CREDENTIAL_WORDS)),
-        "m_harmless_word": flag(before.rlike(HARMLESS_WORDS) | after.rlike(HARMLESS_WORDS)),
+        "length": F.least(n, F.lit(200)).cast("double"),
+        "transitions": (runs - 1) / n,
+        "digits": share("[0-9]"),
+        "capitals": share("[A-Z]"),
+        "beyond_hex": share("[g-zG-Z]"),
+        "dictionary": 1 - F.length(F.regexp_replace(F.lower(value), "|".join(sorted(DICTIONARY, key=len, reverse=True)), "")) / n,
+        "path": share("[/.]"),
+        "code": flag(value.rlike(CODE)),
+        "hyphens": share("-"),
+        "plain_word": flag(value.rlike(PLAIN_WORD)),
+        "in_path": flag(before.rlike(r"[/:@\\]$") | after.rlike(r"^[:@\\]")),
+        "assigned": flag(before.rlike(ASSIGNED)),
+        "quoted": flag(before.rlike("[\"']$")),
+        "after_blank": flag(before.rlike(r":\s+$")),
+        "credential_word": flag(before.rlike(CREDENTIAL_WORDS + r"\w*" + ASSIGNED)),
+        "harmless_word": flag(before.rlike(HARMLESS_WORDS) | after.rlike(HARMLESS_WORDS)),
     }
 
 
-def train(findings: DataFrame) -> PipelineModel | None:
-    """Fit the forest on rows with ``value``, ``before``, ``after`` and ``label``; None unless both labels occur.
+def invented_findings(n: int = 3_000, seed: int = 7) -> list[tuple[str, str, str, int]]:
+    """``before, value, after, label`` of made-up candidates in the usual forms of secrets and of other strings."""
+    rng = random.Random(seed)
+    some = lambda alphabet, low, high: "".join(rng.choice(alphabet) for _ in range(rng.randint(low, high)))
+    word = lambda: some(string.ascii_lowercase, 3, 10)
+    key = lambda: rng.choice(
+        [
+            some("0123456789abcdef", 32, 64),
+            some(string.ascii_letters + string.digits + "+/", 20, 60),
+            some(string.ascii_letters + string.digits + "-_", 16, 48),
+            "AKIA" + some(string.ascii_uppercase + string.digits, 16, 16),
+            "ghp_" + some(string.ascii_letters + string.digits, 36, 36),
+        ]
+    )
+    password = lambda: rng.choice([word().title() + some(string.digits, 1, 4) + some("!?#%*x", 1, 3), some(string.ascii_letters + string.digits, 6, 14)])
+    phrase = lambda: f"{word()} {word()}"
+    code = lambda: rng.choice(["None", "null", "true", "undefined", f"{word()}_{word()}({word()})", f"{word()}[{word()}]", "${" + word().upper() + "}"])
+    other = lambda: rng.choice(
+        [
+            str(uuid.UUID(int=rng.getrandbits(128))),
+            some(string.digits, 16, 24),
+            f"20{some(string.digits, 2, 2)}-1{some('012', 1, 1)}-{some('12', 2, 2)}T{some('1', 2, 2)}-00",
+            f"{word()}{some(string.digits, 1, 2)}.{word()}.example.com",
+            f"img/{word()}/{word()}-{some(string.digits, 3, 6)}.png",
+            f"{word()}-{word()}-{some(string.digits, 1, 4)}-{word()}",
+        ]
+    )
+    names = ["token", "api_key", "API_KEY", "client_secret", "password", "PASSWD", "access_key", "auth_token", "SECRET", "private-key"]
+    quoted = lambda: rng.choice(names) + rng.choice([' = "', '="', ": '", '": "', " := '", ' => "'])
+    bare = lambda: rng.choice(names) + rng.choice(["=", ": ", " = ", ":"])
+    prose = lambda: f"{word()} {word()} "
+    kinds = [
+        (1, quoted, key), (1, bare, key), (1, quoted, password), (1, bare, password), (1, quoted, phrase),
+        (1, lambda: rng.choice(names) + "=", word),
+        (1, lambda: f"the {rng.choice(['key', 'token', 'credential'])} is ", lambda: rng.choice(["AKIA", "ASIA"]) + some(string.ascii_uppercase + string.digits, 16, 16)),
+        (0, bare, code), (0, lambda: f"the {rng.choice(names[:2])}: ", word), (0, prose, other), (0, lambda: f"{word()} = ", other),
+        (0, lambda: rng.choice(["commit ", "sha256 ", "checksum: ", "digest=", "md5 "]), lambda: some("0123456789abcdef", 32, 64)),
+        (0, lambda: "https://" + word() + ".org/", lambda: f"{word()}/{word()}-{some(string.digits, 2, 8)}.html"),
+    ]
+    made = [(label, before(), value()) for label, before, value in (kinds[i % len(kinds)] for i in range(n))]
+    return [(prose() + before, value, before[-1] if before[-1] in "\"'" else " " + word(), label) for label, before, value in made]
+
+
+@dataclass(frozen=True)
+class Forest:
+    """Decision trees over ``measures``: nested ``(measure, threshold, below or equal, above)`` with votes as leaves."""
+
+    trees: tuple
+
+    def probability(self, value: Column, before: Column, after: Column) -> Column:
+        """The share of trees that take a candidate for a secret."""
+        seen = F.struct(*[m.alias(name) for name, m in measures(value, before, after).items()])
+        return F.when(value == "", 0.0).otherwise(F.transform(F.array(seen), self._votes)[0])
 
-    At most ``TRAINING_FINDINGS`` of either label, chosen by a hash, take part.
+    def _votes(self, seen: Column) -> Column:
+        def vote(node) -> Column:
+            if isinstance(node, float):
+                return F.lit(node)
+            name, threshold, low, high = node
+            return F.when(seen[name] <= threshold, vote(low)).otherwise(vote(high))
+
+        return sum((vote(t) for t in self.trees[1:]), vote(self.trees[0])) / len(self.trees)
+
+
+def _trees(description: str, names: list[str]) -> tuple:
+    """The trees that Spark ML describes as text, one condition or prediction a line."""
+    lines = iter(re.findall(r"Tree \d+|If \(feature (\d+) <= (\S+)\)|Predict: (\S+)", description))
+
+    def node(line):
+        feature, threshold, prediction = line
+        return float(prediction) if prediction else (names[int(feature)], float(threshold), node(next(lines)), node(next(lines)))
+
+    return tuple(node(next(lines)) for line in lines)
+
+
+def train(findings: DataFrame) -> Forest:
+    """Fit the forest on rows of ``before, value, after, label``, 1 for secrets and 0 for others.
+
+    At most ``TRAINING_FINDINGS`` of either label, chosen by a hash, take part,
+    beside the invented ones.
     """
-    by_hash = findings.orderBy(F.xxhash64("value", "before"), "value", "before", "after")
-    sample = by_hash.where("label = 1").limit(TRAINING_FINDINGS).unionByName(by_hash.where("label = 0").limit(TRAINING_FINDINGS))
-    ms = measures(F.col("value"), F.col("before"), F.col("after"))
-    rows = reliable_checkpoint(sample.select(F.col("label").cast("double").alias("label"), *[m.alias(n) for n, m in ms.items()]))
-    if rows.select("label").distinct().count() < 2:
-        return None
-    vectors = VectorAssembler(inputCols=list(ms), outputCol="features")
-    forest = RandomForestClassifier(numTrees=20, maxDepth=6, seed=7, labelCol="label")
-    return PipelineModel([vectors, forest.fit(vectors.transform(rows))])
-
-
-def scan(docs: DataFrame) -> DataFrame:
-    """Every candidate of ``docs`` with ``probability`` of being a secret and the verdict ``is_secret``.
+    by_hash = findings.select("before", "value", "after", "label").orderBy(F.xxhash64("value", "before"), "value", "before", "after")
+    given = [by_hash.where(F.col("label") == label).limit(TRAINING_FINDINGS) for label in (0, 1)]
+    rows = given[0].unionByName(given[1]).unionByName(findings.sparkSession.createDataFrame(invented_findings(), FINDING))
+    seen = measures(F.col("value"), F.col("before"), F.col("after"))
+    vectors = VectorAssembler(inputCols=list(seen), outputCol="features")
+    rows = reliable_checkpoint(rows.select(F.col("label").cast("double").alias("label"), *[m.alias(n) for n, m in seen.items()]))
+    forest = RandomForestClassifier(numTrees=20, maxDepth=7, seed=7).fit(vectors.transform(rows))
+    return Forest(_trees(forest.toDebugString, list(seen)))
 
-    Where the corpus labels no finding of one kind, nothing can be learned:
-    then candidates count as secrets unless a rule proves otherwise.
+
+def fit(docs: DataFrame, labelled: DataFrame | None = None) -> Forest:
+    """Train on candidates of ``docs`` that a rule can label, and on ``labelled`` findings if there are any.
+
+    Of more than ``TRAINING_DOCUMENTS`` documents, a share chosen by a hash of the text takes part.
     """
-    found = reliable_checkpoint(candidates(docs).withColumn("label", known_label(F.col("value"), F.col("before"))))
-    forest = train(found)
-    if forest is None:
-        scored = found.withColumn("probability", F.coalesce("label", F.lit(1)).cast("double"))
-    else:
-        measured = found.withColumns(measures(F.col("value"), F.col("before"), F.col("after")))
-        scored = forest.transform(measured).withColumn(
-            "probability", F.coalesce(F.col("label").cast("double"), vector_to_array("probability")[1])
-        )
-    return scored.select("doc_id", *row_keys(), "start", "end", "value", "probability", (F.col("probability") >= 0.5).alias("is_secret"))
+    parts = max(docs.count() // TRAINING_DOCUMENTS, 1)
+    some = docs.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == 0)
+    found = some.select(_pieces(F.col("text")).alias("pieces")).select(F.inline(_findings(F.col("pieces"))))
+    ruled = found.select("before", "value", "after", known_label(F.col("value"), F.col("before")).alias("label")).where("label is not null")
+    return train(ruled if labelled is None else ruled.unionByName(labelled.select(ruled.columns)))
 
 
-def redacted(docs: DataFrame) -> DataFrame:
-    """``docs`` with each secret replaced by ``FILLER``; all rows and columns stay.
+def scan(docs: DataFrame, forest: Forest | None = None) -> DataFrame:
+    """Every candidate of ``docs`` with ``probability`` of being a secret and the verdict ``is_secret``.
 
-    Only texts that hold a candidate are moved between tasks.
+    Columns: ``doc_id``, the row's keys, ``start`` and ``end`` in characters,
+    ``value``, ``probability`` and ``is_secret``.  Rows that repeat doc_id and
+    text are reported once.  Null and empty texts have no candidates.
     """
-    suspect = F.coalesce(F.col("text").rlike(CANDIDATE), F.lit(False))
-    return docs.where(~suspect).unionByName(replace_spans(docs.where(suspect), scan(docs).where("is_secret"), FILLER))
+    forest = forest or fit(docs)
+    keys = row_keys()
+    pieces = docs.select("doc_id", *[k.alias(n) for n, k in keys.items()], _pieces(F.col("text")).alias("pieces"))
+    rows = pieces.select("doc_id", *keys, F.posexplode(_findings(F.col("pieces"))).alias("n", "f")).select("doc_id", *keys, "n", "f.*")
+    before = F.sum(F.col("gap") + F.col("raw")).over(Window.partitionBy(*keys).orderBy("n")) - F.col("raw")
+    placed = rows.dropDuplicates([*keys, "n"]).withColumn("start", before.cast("int"))
+    judged = placed.where("value <> ''").withColumn("probability", forest.probability(F.col("value"), F.col("before"), F.col("after")))
+    end = (F.col("start") + F.length("value")).alias("end")
+    return judged.select("doc_id", *keys, "start", end, "value", "probability", (F.col("probability") >= 0.5).alias("is_secret"))
+
+
+def redacted(docs: DataFrame, forest: Forest | None = None) -> DataFrame:
+    """``docs`` with each secret replaced by ``FILLER``; all rows and columns stay, in place."""
+    forest = forest or fit(docs)
+    pieces = docs.select(F.struct("*").alias("row"), _pieces(F.col("text")).alias("pieces"))
+    found = pieces.select("row", "pieces", _findings(F.col("pieces")).alias("found"))
+
+    def shown(piece: Column, i: Column) -> Column:
+        f = F.get(F.col("found"), F.floor(i / 2).cast("int"))
+        secret = (i % 2 == 1) & (forest.probability(f["value"], f["before"], f["after"]) >= 0.5)
+        rest = F.substring(_restored(piece), F.length(f["value"]) + 1, F.length(piece))
+        return F.when(secret, F.concat(F.lit(FILLER), rest)).otherwise(_restored(piece))
+
+    text = F.when(F.size("found") > 0, F.array_join(F.transform("pieces", shown), "")).otherwise(F.col("row.text"))
+    return found.select(*[text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def run_secret_scan(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -114,6 +114,32 @@ def test_secrets_in_assignments_are_cut_out_whole(spark):
     assert [r["text"] for r in clean] == list(cases.values())
 
 
+def test_long_runs_of_separators_are_scanned(spark):
+    # Made-up texts that make patterns backtrack.
+    texts = ["token=ab" + "&" * 200_000, "password=" + ".," * 100_000, "key = '" + "a" * 200_000, "\x01\x02a token=\x01abc12 \x02", "a" * 300_000 + "1"]
+    clean = secrets.redacted(_docs(spark, texts).withColumn("pieces", F.lit("clash"))).orderBy("doc_id").collect()
+    assert clean[0]["text"] == "token=[secret]"
+    assert [r["text"] for r in clean[1:3]] == texts[1:3]
+    assert clean[3]["text"] == "\x01\x02a token=[secret] \x02"
+    assert {r["pieces"] for r in clean} == {"clash"}
+
+
+def test_forest_learns_findings_that_no_rule_knows(spark):
+    # Made-up session ids (secrets) and build names (others) in running text.
+    rng = np.random.default_rng(6)
+    letters = list("abcdefghijkmnpqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ23456789")
+    secret = lambda: "".join(rng.choice(letters, int(rng.integers(20, 40)))) + "7"
+    build = lambda: "-".join([*_words(int(rng.integers(1 << 30)), 3), str(rng.integers(1, 99)), "release"])
+    rows = [("log in with ", secret(), " today", 1) if i % 2 else ("we built ", build(), " today", 0) for i in range(400)]
+    findings = spark.createDataFrame(rows, secrets.FINDING)
+    assert findings.where(secrets.known_label(F.col("value"), F.col("before")).isNotNull()).count() == 0
+    forest = secrets.train(findings.limit(200))
+    held_out = spark.createDataFrame(rows[200:], secrets.FINDING)
+    judged = held_out.select("label", (forest.probability(F.col("value"), F.col("before"), F.col("after")) >= 0.5).alias("found")).collect()
+    both, found, wanted = (sum(f(r) for r in judged) for f in (lambda r: r["found"] and r["label"], lambda r: r["found"], lambda r: r["label"]))
+    assert both / found > 0.95 and both / wanted > 0.95
+
+
 def test_mixture_repeats_small_sources_within_the_limit(spark):
     big = _docs(spark, ["one two three four"] * 400, "big")
     small = _docs(spark, ["one two three four"] * 40, None).withColumn("doc_id", F.col("doc_id") + 1000)
