@@ -25,14 +25,18 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedyard.llm.batches import by_bytes
 from feedyard.session import read_table
 
 VOCABULARY = "word_bpe_49k.json"
 WORD_END = "</w>"
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 NONE = 1 << 62
-CACHED_WORDS = 1_000_000
+#: Bytes of memory for remembered pieces, about, and what one takes beside its own bytes.
+CACHE_BYTES = 128 << 20
+ENTRY_BYTES = 190
 CACHED_LENGTH = 40
+BATCH_BYTES = 4 << 20
 
 
 def _byte_characters() -> list[str]:
@@ -95,10 +99,16 @@ class PairTree:
 
 
 class WordBpe(dict):
-    """Maps a piece of text without blanks to its packed ids, remembering short pieces."""
+    """Maps a piece of text without blanks to its packed ids, remembering short pieces.
+
+    Once the remembered pieces fill half of ``CACHE_BYTES`` they become the
+    older half; of these, only pieces that come up again are kept any longer.
+    """
 
     def __init__(self, vocabulary: str):
         super().__init__()
+        self.older: dict[str, bytes] = {}
+        self.held = 0
         parsed = json.loads(vocabulary)
         ids = parsed["model"]["vocab"]
         pairs = [p.split(" ") if isinstance(p, str) else p for p in parsed["model"]["merges"]]
@@ -119,12 +129,17 @@ class WordBpe(dict):
         return PairTree([s for s in symbols if s is not None], self.ranks).merge(self.made)
 
     def __missing__(self, piece: str) -> bytes:
-        found = [i for w in WORDS.findall(piece) for i in self.word(w)]
-        packed = np.array(found, "<u4").tobytes()
+        packed = self.older.get(piece)
+        if packed is None:
+            found = [i for w in WORDS.findall(piece) for i in self.word(w)]
+            packed = np.array(found, "<u4").tobytes()
         if len(piece) <= CACHED_LENGTH:
-            if len(self) >= CACHED_WORDS:
+            if self.held > CACHE_BYTES / 2:
+                self.older = dict(self)
                 self.clear()
+                self.held = 0
             self[piece] = packed
+            self.held += ENTRY_BYTES + len(piece) + len(packed)
         return packed
 
     def encode(self, text: str) -> bytes:
@@ -179,19 +194,29 @@ def decoded(ids: Column, vocabulary: str) -> Column:
     return decode(ids)
 
 
+def round_trip(text: Column, vocabulary: str) -> Column:
+    """``ids`` and ``decoded`` of each text in one struct, so that a text is encoded once for both."""
+    fields = [pa.field("ids", pa.binary()), pa.field("decoded", pa.string())]
+
+    @F.arrow_udf("struct<ids:binary,decoded:string>")
+    def both(texts: pa.Array) -> pa.Array:
+        bpe, parts = _loaded(vocabulary), []
+        for part in by_bytes(texts, BATCH_BYTES):
+            ids = [bpe.encode(t.as_py() or "") for t in part]
+            columns = [pa.array(ids, pa.binary()), pa.array(map(bpe.decode, ids), pa.string())]
+            parts.append(pa.StructArray.from_arrays(columns, fields=fields))
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.struct(fields))
+
+    return both(text)
+
+
 def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
-    """``doc_id, ids, n_tokens`` for every row of ``docs``, repeated rows included."""
-    ids = docs.select("doc_id", encoded(F.col("text"), vocabulary).alias("ids"))
-    return ids.withColumn("n_tokens", (F.length("ids") / 4).cast("long"))
+    """``doc_id, ids, n_tokens, decoded`` for every row of ``docs``, repeated rows included."""
+    found = docs.select("doc_id", round_trip(F.col("text"), vocabulary).alias("found"))
+    return found.select("doc_id", "found.ids", (F.length("found.ids") / 4).cast("long").alias("n_tokens"), "found.decoded")
 
 
 def run_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode and decode every document; return token counts and digests of both."""
-    vocabulary = read_vocabulary()
-    tokens = encode_documents(read_table(spark, tables_dir, "documents"), vocabulary)
-    return tokens.select(
-        "doc_id",
-        "n_tokens",
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(decoded(F.col("ids"), vocabulary), 256).alias("decoded_sha256"),
-    )
+    tokens = encode_documents(read_table(spark, tables_dir, "documents"), read_vocabulary())
+    return tokens.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

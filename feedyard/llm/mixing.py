@@ -25,12 +25,18 @@ BLOCKS = 1024
 MAX_REPEATS = 2.0
 #: Source tables up to this many rows (about 10 MB) are sent to every task.
 SMALL_SOURCES = 100_000
+#: Scripts that don't part words by blanks.
+UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+TOKEN = rf"[\p{{L}}\p{{M}}&&[^{UNSPACED}]]++|[{UNSPACED}]|\p{{N}}{{1,3}}|[^\s\p{{L}}\p{{M}}\p{{N}}]++"
 HALVINGS = 4  # halvings of the exponent's range decided by one job
 
 
-def n_bytes(text: Column) -> Column:
-    """UTF-8 bytes of a text, which measure scripts with and without blanks alike; null texts have none."""
-    return F.coalesce(F.octet_length(text), F.lit(0)).cast("long")
+def n_tokens(text: Column) -> Column:
+    """Tokens of a text: words, up to three digits, marks, and single characters of scripts without blanks.
+
+    Null texts have none.
+    """
+    return F.coalesce(F.regexp_count(text, F.lit(TOKEN)), F.lit(0)).cast("long")
 
 
 def _bisect(totals: DataFrame, measure, holds, rounds: int = 8) -> tuple[float, float]:
@@ -87,10 +93,11 @@ def mixed(
     Adds ``_pass`` (from 0), ``_order`` (0 to 1: reading in this order keeps the
     weights throughout), ``_weight`` of the source and ``_tokens``.  A null
     source is a source of its own.  ``tokens`` is the token count of a row; without
-    it, the bytes of its text stand for it.  Every row counts as one token at least.
+    it, the words, numbers and marks of its text are counted.  Every row counts as one
+    token at least.  Columns of ``docs`` with the names of added ones are replaced.
     """
     source = F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit(""))
-    tokens = F.greatest((n_bytes(F.col("text")) if tokens is None else tokens).cast("long"), F.lit(1))
+    tokens = F.greatest((n_tokens(F.col("text")) if tokens is None else tokens).cast("long"), F.lit(1))
     block = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(BLOCKS))
     sized = docs.select(source.alias("s"), block.alias("block"), tokens.alias("n"))
     blocks = reliable_checkpoint(sized.groupBy("s", "block").agg(F.sum("n").alias("n")))
@@ -113,14 +120,17 @@ def mixed(
     plan = reliable_checkpoint(plan)
     small = plan.count() <= SMALL_SOURCES
 
-    rows = docs.withColumns({"_source": source, "_block": block, "_tokens": tokens})
-    joined = rows.join(F.broadcast(plan) if small else plan, F.col("_source") == F.col("s"))
-    taken = joined.withColumn("_pass", F.explode(F.sequence(F.lit(0), F.col("turn").cast("int"))))
-    place = _permuted(F.col("_block"), F.col("_pass").cast("long"), F.col("s"), seed)
-    taken = taken.withColumn("_place", place).where((F.col("_pass") < F.col("turn")) | (F.col("_place") <= F.col("until")))
-    within = F.pmod(F.xxhash64("doc_id", "_pass"), F.lit(1 << 20)) / (1 << 20)
-    order = (F.col("_pass") + (F.col("_place") + within) / BLOCKS) / F.col("passes")
-    return taken.select(*docs.columns, "_pass", order.alias("_order"), F.col("weight").alias("_weight"), "_tokens")
+    # The document stays whole in one column, so none of its names can clash.
+    rows = docs.select(F.struct(*docs.columns).alias("row"), source.alias("own"), block.alias("block"), tokens.alias("tokens"))
+    joined = rows.join(F.broadcast(plan) if small else plan, F.col("own") == F.col("s"))
+    taken = joined.withColumn("pass", F.explode(F.sequence(F.lit(0), F.col("turn").cast("int"))))
+    place = _permuted(F.col("block"), F.col("pass").cast("long"), F.col("s"), seed)
+    taken = taken.withColumn("place", place).where((F.col("pass") < F.col("turn")) | (F.col("place") <= F.col("until")))
+    within = F.pmod(F.xxhash64("row.doc_id", "pass"), F.lit(1 << 20)) / (1 << 20)
+    order = (F.col("pass") + (F.col("place") + within) / BLOCKS) / F.col("passes")
+    added = {"_pass": F.col("pass"), "_order": order, "_weight": F.col("weight"), "_tokens": F.col("tokens")}
+    kept = [c for c in docs.columns if c not in added]
+    return taken.select(*[F.col("row")[c].alias(c) for c in kept], *[c.alias(name) for name, c in added.items()])
 
 
 def run_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:

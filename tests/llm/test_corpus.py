@@ -161,6 +161,20 @@ def test_mixture_counts_text_without_blanks(spark):
     assert counted.where("source = 'dense'").count() == pytest.approx(400, rel=0.1)
 
 
+def test_any_beginning_of_the_reading_order_holds_the_weights(spark):
+    parts = [_docs(spark, ["one two three four"] * n, s).withColumn("doc_id", F.col("doc_id") + 10_000 * i) for i, (s, n) in enumerate([("a", 6000), ("b", 2000)])]
+    clash = {c: F.lit("clash") for c in ("turn", "weight", "s", "passes", "until", "pass", "place", "block", "row", "own")}
+    docs = parts[0].unionByName(parts[1]).withColumns(clash)
+    made = mixing.mixed(docs)
+    assert made.columns == [*docs.columns, "_pass", "_order", "_weight", "_tokens"]
+    rows = made.orderBy("_order").select("source", "_weight", "turn").collect()
+    assert {r["turn"] for r in rows} == {"clash"}
+    weight = {r["source"]: r["_weight"] for r in rows}["b"]
+    for share in (0.1, 0.25, 0.5, 0.8, 1.0):
+        first = rows[: int(share * len(rows))]
+        assert sum(r["source"] == "b" for r in first) / len(first) == pytest.approx(weight, abs=0.03)
+
+
 def test_exponent_meets_an_entropy(spark):
     shares = [0.7, 0.2, 0.1]
     totals = spark.createDataFrame([(str(i), s) for i, s in enumerate(shares)], "source string, share double")
