@@ -3,6 +3,11 @@
 ``run(spark, tables_dir)`` applies all ``STAGES`` to the table ``documents``
 below ``tables_dir`` and returns the last stage's rows.  A stage takes
 ``(spark, docs, tables_dir)``; all but the last return the columns of ``docs``.
+
+A null text counts as empty throughout: it is ordinary, a near-duplicate of
+other texts without words, holds no secret and has no tokens.  Of rows that
+repeat doc_id and text one stays.  An empty table gives an empty one, and
+further columns pass through every stage but the last, whatever their names.
 """
 
 from __future__ import annotations
@@ -32,15 +37,18 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Every document at least once, those of small sources more often."""
-    return mixing.mixed(docs).select(*docs.columns)
+    """Every document at least once, those of small sources more often.
+
+    Rows are written in reading order, so that every file holds the sources
+    in about their weights.
+    """
+    return mixing.mixed(docs).orderBy("_order", "doc_id").select(*docs.columns)
 
 
 def to_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of each document, with a digest of the text they decode to."""
-    vocabulary = bpe.read_vocabulary()
-    tokens = bpe.encode_documents(docs, vocabulary)
-    return tokens.withColumn("decoded_sha256", F.sha2(bpe.decoded(F.col("ids"), vocabulary), 256))
+    tokens = bpe.encode_documents(docs, bpe.read_vocabulary())
+    return tokens.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
 
 STAGES = [
