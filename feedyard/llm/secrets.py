@@ -248,6 +248,7 @@ def fit(docs: DataFrame, labelled: DataFrame | None = None) -> Forest:
     some = docs.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == 0)
     found = some.select(_pieces(F.col("text")).alias("pieces")).select(F.inline(_findings(F.col("pieces"))))
     ruled = found.select("before", "value", "after", known_label(F.col("value"), F.col("before")).alias("label")).where("label is not null")
+    ruled = reliable_checkpoint(ruled)
     return train(ruled if labelled is None else ruled.unionByName(labelled.select(ruled.columns)))
 
 

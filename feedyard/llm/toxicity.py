@@ -34,7 +34,8 @@ PADDING = b"\n" * 64
 SPREAD = 20  # differences beyond this many bytes count as this many
 #: ASCII letters and all bytes of other letters stay, everything else parts words.
 LETTERS = bytes(b if b >= 128 or 97 <= b <= 122 else 32 for b in range(256))
-CACHED_WORDS = 1_000_000
+#: Words remembered at most, in two halves of which the older goes first.
+CACHED_WORDS = 300_000
 #: A toxic word occurs in so many times more toxic texts than its use in ordinary texts would give.
 TIMES = 4
 #: Labelled texts that the dictionaries are fitted on, at most, and their greatest length.
@@ -63,6 +64,7 @@ class _Scorer(dict):
 
     def __init__(self, ordinary: bytes, toxic: bytes, weights: tuple[float, ...] | None = None):
         super().__init__()
+        self.older: dict = {}
         self.weights = weights
         self.lengths = [self._compressor(d) for d in (ordinary, toxic)]
 
@@ -72,12 +74,18 @@ class _Scorer(dict):
         raw.precompute_compress(level=LEVEL)
         return zstandard.ZstdCompressor(level=LEVEL, dict_data=raw, write_content_size=False).compress
 
-    def __missing__(self, word: bytes):
+    def _measured(self, word: bytes):
         window = PADDING + b" " + word + b" " + PADDING[:16]
         ordinary, toxic = (len(compress(window)) for compress in self.lengths)
         found = max(-SPREAD, min(SPREAD, ordinary - toxic)) + SPREAD
-        value = found if self.weights is None else self.weights[found]
-        if len(self) >= CACHED_WORDS:
+        return found if self.weights is None else self.weights[found]
+
+    def __missing__(self, word: bytes):
+        value = self.older.get(word)
+        if value is None:
+            value = self._measured(word)
+        if len(self) >= CACHED_WORDS // 2:
+            self.older = dict(self)
             self.clear()
         self[word] = value
         return value
