@@ -17,6 +17,7 @@ from __future__ import annotations
 import json
 import os
 import unicodedata
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -194,26 +195,30 @@ def decoded(ids: Column, vocabulary: str) -> Column:
     return decode(ids)
 
 
-def round_trip(text: Column, vocabulary: str) -> Column:
-    """``ids`` and ``decoded`` of each text in one struct, so that a text is encoded once for both."""
-    fields = [pa.field("ids", pa.binary()), pa.field("decoded", pa.string())]
-
-    @F.arrow_udf("struct<ids:binary,decoded:string>")
-    def both(texts: pa.Array) -> pa.Array:
-        bpe, parts = _loaded(vocabulary), []
-        for part in by_bytes(texts, BATCH_BYTES):
-            ids = [bpe.encode(t.as_py() or "") for t in part]
-            columns = [pa.array(ids, pa.binary()), pa.array(map(bpe.decode, ids), pa.string())]
-            parts.append(pa.StructArray.from_arrays(columns, fields=fields))
-        return pa.concat_arrays(parts) if parts else pa.array([], pa.struct(fields))
-
-    return both(text)
+def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
+    """``doc_id, ids, n_tokens, decoded`` for every row of ``docs``, repeated rows included.
 
+    A null text counts as empty.  Results leave the worker in batches of about
+    ``BATCH_BYTES`` of text, which bounds its memory whatever the texts' lengths.
+    """
 
-def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
-    """``doc_id, ids, n_tokens, decoded`` for every row of ``docs``, repeated rows included."""
-    found = docs.select("doc_id", round_trip(F.col("text"), vocabulary).alias("found"))
-    return found.select("doc_id", "found.ids", (F.length("found.ids") / 4).cast("long").alias("n_tokens"), "found.decoded")
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bpe = _loaded(vocabulary)
+        for batch in batches:
+            start = 0
+            for part in by_bytes(batch["text"], BATCH_BYTES):
+                ids = [bpe.encode(t.as_py() or "") for t in part]
+                columns = [
+                    batch["doc_id"].slice(start, len(part)),
+                    pa.array(ids, pa.binary()),
+                    pa.array([len(i) // 4 for i in ids], pa.int64()),
+                    pa.array(map(bpe.decode, ids), pa.string()),
+                ]
+                start += len(part)
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "ids", "n_tokens", "decoded"])
+
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {id_type}, ids binary, n_tokens long, decoded string")
 
 
 def run_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
