@@ -16,15 +16,16 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedyard.session import read_table, reliable_checkpoint
 
 DEGREE = 24
-ROUNDS = 3
+ROUNDS = 2
 BEAM = 256
-TREES = 4
+TREES = 8
 LEAF = 1000
 #: The trees' cuts come from at most so many vectors; every vector is then sorted into a leaf.
 SAMPLE = 20_000
@@ -41,22 +42,31 @@ def _best_first(near: Column) -> Column:
     return F.transform(F.sort_array(keyed), lambda e: F.struct((-e["order"]).alias("score"), e["v"].alias("v"), e["done"].alias("done")))
 
 
+#: Marks packed vectors of 64-bit floats, whose length is odd for it.
+_WIDE = b"d"
+
+
 def _packed(vectors: pa.Array) -> pa.Array:
-    """Each list of floats as packed 64-bit floats; null unless all are finite and one is not zero."""
+    """Each list of floats packed in its own precision; null unless all are finite and one is not zero."""
+    wide = pa.types.is_float64(vectors.type.value_type)
     out = []
     for v in vectors:
-        x = np.array([np.nan if i is None else i for i in v.as_py() or []], "<f8")
-        out.append(x.tobytes() if len(x) and np.isfinite(x).all() and x.any() else None)
+        x = np.array([np.nan if i is None else i for i in v.as_py() or []], "<f8" if wide else "<f4")
+        out.append(x.tobytes() + _WIDE * wide if len(x) and np.isfinite(x).all() and x.any() else None)
     return pa.array(out, pa.binary())
 
 
+def _vector(packed: bytes) -> np.ndarray:
+    return np.frombuffer(packed[:-1], "<f8") if len(packed) % 2 else np.frombuffer(packed, "<f4").astype(float)
+
+
 def _squares(vectors: pa.Array) -> pa.Array:
     """Inner product of each vector with itself."""
-    return pa.array([float(np.dot(x, x)) for x in (np.frombuffer(v.as_py(), "<f8") for v in vectors)], pa.float64())
+    return pa.array([float(np.dot(x, x)) for x in (_vector(v.as_py()) for v in vectors)], pa.float64())
 
 
 def _matrix(vectors: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(vectors.to_pylist()), "<f8").reshape(len(vectors), -1)
+    return np.stack([_vector(v) for v in vectors.to_pylist()]) if len(vectors) else np.zeros((0, 1))
 
 
 def _closest(groups: pa.Array) -> pa.Array:
@@ -82,7 +92,7 @@ def _better(query: pa.Array, least: pa.Array, near: pa.Array) -> pa.Array:
     out = []
     for q, t, group in zip(query, least.to_pylist(), near):
         members = group.values
-        scores = _matrix(members.field("vec")) @ np.frombuffer(q.as_py(), "<f8")
+        scores = _matrix(members.field("vec")) @ _vector(q.as_py())
         found = np.flatnonzero(scores >= t)
         ids = members.field("node").to_numpy()[found]
         out.append([{"v": v, "score": s} for v, s in zip(ids.tolist(), scores[found].tolist())])
@@ -92,7 +102,7 @@ def _better(query: pa.Array, least: pa.Array, near: pa.Array) -> pa.Array:
 def _leaves(nodes: DataFrame, n: int) -> Column:
     """Leaf of a vector in each random-projection tree, as text; about ``LEAF`` vectors share one."""
     rows = nodes.orderBy(F.xxhash64("node")).limit(SAMPLE).select("vec").collect()
-    sample = np.stack([np.frombuffer(r[0], "<f8") for r in rows])
+    sample = np.stack([_vector(r[0]) for r in rows])
     rng = np.random.default_rng(7)
     depth = max(0, min(int(np.ceil(np.log2(max(n, 1) / LEAF))), int(np.log2(len(sample) / 8))))
     parts = max(1, round(n / 2**depth / LEAF))  # leaves the sample can't cut further are dealt out
@@ -147,7 +157,7 @@ def build(nodes: DataFrame) -> DataFrame:
     member = F.struct("node", F.lit(float("-inf")).alias("least"), "vec")
     leaves = nodes.select("node", "vec", F.explode(_leaves(nodes, n)).alias("leaf"))
     graph = _best(_joined(leaves.groupBy("leaf").agg(F.collect_list(member).alias("members"))))
-    for _ in range(ROUNDS if n > LEAF else 0):
+    for _ in range(ROUNDS):
         lists = graph.groupBy("u").agg(F.when(F.count("*") >= DEGREE, F.min("score")).alias("least"))
         known = nodes.join(lists, nodes["node"] == lists["u"], "left").select(
             "node", F.coalesce("least", F.lit(float("-inf"))).alias("least"), "vec"
@@ -169,7 +179,8 @@ def search(queries: DataFrame, nodes: DataFrame, graph: DataFrame) -> DataFrame:
     ``near`` holds up to ``BEAM`` structs of ``score, v``.
     """
     lists = graph.join(nodes.withColumnRenamed("node", "v"), "v").groupBy(F.col("u").alias("at"))
-    lists = reliable_checkpoint(lists.agg(F.collect_list(F.struct(F.col("v").alias("node"), "vec")).alias("members")))
+    # Kept by node, so that a round moves queries to lists and not lists to queries.
+    lists = lists.agg(F.collect_list(F.struct(F.col("v").alias("node"), "vec")).alias("members")).persist(StorageLevel.MEMORY_AND_DISK)
     entry = lambda score, v, done: F.struct(score.alias("score"), v.alias("v"), done.alias("done"))
     first = graph.groupBy("u").agg(F.collect_list(entry(F.col("score"), F.col("v"), F.lit(False))).alias("near"))
     own = F.array(entry(F.arrow_udf(_squares, "double")("vec"), F.col("node"), F.lit(True)))
@@ -182,6 +193,7 @@ def search(queries: DataFrame, nodes: DataFrame, graph: DataFrame) -> DataFrame:
         open_ = F.filter("near", lambda e: ~e["done"])
         front = beam.select("node", "vec", least.alias("least"), F.explode(open_["v"]).alias("at"))
         if front.isEmpty():
+            lists.unpersist()
             return beam.select("node", F.transform("near", lambda e: F.struct(e["score"], e["v"])).alias("near"))
         met = front.join(lists, "at").select("node", F.explode(F.arrow_udf(_better, "array<struct<v:bigint,score:double>>")("vec", "least", "members")).alias("p"))
         each = met.groupBy("node", F.col("p.v").alias("v")).agg(F.max("p.score").alias("score"))

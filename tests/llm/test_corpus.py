@@ -211,6 +211,22 @@ def test_neighbours_of_few_vectors_are_exact(spark):
     assert [(r["query_id"], r["rank"], r["vec_id"]) for r in found] == want
 
 
+def test_search_of_many_vectors_finds_most_of_the_nearest(spark):
+    rng = np.random.default_rng(12)
+    x = (rng.normal(size=(40, 24))[rng.integers(0, 40, 5_500)] + rng.normal(size=(5_500, 24))).astype(np.float32).astype(float)
+    frame = spark.createDataFrame([(i, v) for i, v in enumerate(x.tolist())], "vec_id long, embedding array<float>").repartition(4)
+    found = {}
+    for r in neighbours.nearest(frame, F.col("vec_id") % 20 == 0, k=10).collect():
+        found.setdefault(r["query_id"], {})[r["vec_id"]] = r["score"]
+    hits = 0
+    for q in range(0, len(x), 20):
+        scores = x @ x[q]
+        assert found[q] == pytest.approx({i: scores[i] for i in found[q]})
+        scores[q] = -np.inf
+        hits += len(found[q].keys() & set(np.argsort(-scores)[:10].tolist()))
+    assert hits >= 0.9 * 10 * len(found) and len(found) == 275
+
+
 def test_equal_scores_at_the_cut_keep_the_least_ids(spark):
     # All score 1 with the first vector and differ in their other numbers.
     rows = [(i, [1.0] + [float(i == j) for j in range(1, 41)]) for i in range(41)]
