@@ -70,18 +70,18 @@ def units(text: Column) -> Column:
     return cut(text)
 
 
-def repeated_spans(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """``doc_id``, row keys, ``start, end, words`` of all that occurred earlier; offsets in characters.
+ROW = ["doc_id", "_row1"]
 
-    Spans of a row neither overlap nor touch.  Rows rank by doc_id, then by their
-    keys, so rows may share a doc_id; rows that repeat doc_id and text are one
-    occurrence.  Those without doc_id rank first.
-    """
-    keys = row_keys()
-    row = ["doc_id", *keys]
-    cut = docs.select("doc_id", *[k.alias(name) for name, k in keys.items()], F.explode(units(F.col("text"))).alias("u"))
-    found = written(cut.select(*row, "u.*"), "text_units")
-    place, clause = F.struct(*row, "start"), F.col("n").isNotNull()
+
+def _stored_units(docs: DataFrame) -> DataFrame:
+    """``doc_id``, a digest of the row and the ``units`` of its text as one array, written as a table."""
+    return written(docs.select("doc_id", row_keys()["_row1"].alias("_row1"), units(F.col("text")).alias("units")), "text_units")
+
+
+def _later_spans(stored: DataFrame, min_words: int) -> DataFrame:
+    """Spans of all that occurred in an earlier text or earlier in its own; rows that are equal count once."""
+    found = stored.select(*ROW, F.inline("units"))
+    place, clause = F.struct(*ROW, "start"), F.col("n").isNotNull()
     first = found.groupBy("digest").agg(
         F.min(F.when(clause, place)).alias("clause"), F.min(F.when(F.col("line"), place)).alias("whole"), F.count("*").alias("times")
     )
@@ -89,10 +89,10 @@ def repeated_spans(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     repeated = written(first.where("times > 1").select("digest", "clause", "whole"), "repeated_units")
     later = found.join(repeated, "digest").withColumn("line", F.col("line") & (place > F.col("whole")))
     later = later.where(F.col("line") | (clause & (place > F.col("clause")))).withColumn("end", F.col("start") + F.col("size"))
-    later = later.select(*row, "start", "end", "words", "n", "line").distinct()
+    later = later.select(*ROW, "start", "end", "words", "n", "line").distinct()
 
     # A line stands before its clauses, which all occurred earlier with it.
-    in_text = Window.partitionBy(*row).orderBy("start", F.desc("end"), F.desc("line"))
+    in_text = Window.partitionBy(*ROW).orderBy("start", F.desc("end"), F.desc("line"))
     so_far = in_text.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     runs = later.withColumns(
         {
@@ -100,20 +100,40 @@ def repeated_spans(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
             "line_end": F.max(F.when(F.col("line"), F.col("end"))).over(so_far),
         }
     )
-    runs = runs.withColumn("run_words", F.sum("words").over(Window.partitionBy(*row, "run")))
+    runs = runs.withColumn("run_words", F.sum("words").over(Window.partitionBy(*ROW, "run")))
     kept = runs.where((F.col("end") <= F.col("line_end")) | (F.col("run_words") >= min_words))
     before = F.max("end").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
     spans = kept.withColumn("opens", F.coalesce(F.col("start") > before, F.lit(True)).cast("int"))
-    spans = spans.withColumn("span", F.sum("opens").over(so_far)).groupBy(*row, "span")
+    spans = spans.withColumn("span", F.sum("opens").over(so_far)).groupBy(*ROW, "span")
     return spans.agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("words")).drop("span")
 
 
+def repeated_spans(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """``doc_id, _row1, start, end, words`` of all that occurred earlier; offsets in characters.
+
+    ``_row1`` is a digest of doc_id and text.  Spans of a row neither overlap
+    nor touch.  Rows rank by doc_id, then by that digest, so rows may share a
+    doc_id; those without one rank first.  Of rows that repeat doc_id and text,
+    each but one also has a span over its whole text, from the first unit to the
+    end of the last.  Null, empty and blank texts have no spans.
+    """
+    stored = _stored_units(docs)
+    last = F.element_at("units", -1)
+    words = F.aggregate("units", F.lit(0).cast("long"), lambda n, u: n + u["words"])
+    sized = stored.where("size(units) > 0").select(*ROW, F.get("units", F.lit(0))["start"].alias("start"), (last["start"] + last["size"]).alias("end"), words.alias("words"))
+    copies = sized.groupBy(*ROW, "start", "end", "words").count().where("count > 1")
+    whole = copies.select(*ROW, "start", "end", "words", F.explode(F.sequence(F.lit(2).cast("long"), "count"))).drop("col")
+    return _later_spans(stored, min_words).unionByName(whole)
+
+
 def without_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` with all that occurred earlier cut out of ``text``; all rows and other columns stay.
 
-    ``repeated_spans`` of the same ``docs`` tells what was cut, in offsets of the original texts.
+    ``repeated_spans`` of the same ``docs`` tells what was cut, in offsets of the
+    original texts.  Of rows that repeat doc_id and text, one keeps what is new in it
+    and the others are left empty.
     """
-    return replace_spans(docs, repeated_spans(docs, min_words))
+    return replace_spans(docs, _later_spans(_stored_units(docs), min_words), copies_text="")
 
 
 def run_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

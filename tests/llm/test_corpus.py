@@ -79,6 +79,38 @@ def test_later_occurrences_are_cut_out_of_the_texts(spark):
     }
 
 
+def test_repeated_units_equal_a_plain_search(spark):
+    rng = np.random.default_rng(30)
+    pool = [" ".join(_words(50 + i, int(rng.integers(1, 5)))) for i in range(12)]
+    line = lambda: ", ".join(rng.choice(pool, int(rng.integers(1, 4)))) + "."
+    texts = ["\n".join(line() for _ in range(int(rng.integers(1, 6)))) for _ in range(60)]
+    texts += [texts[0], None, "", "\n\n"]
+    docs = _docs(spark, texts)
+    docs = docs.unionByName(docs.where("doc_id = 5"))
+    lines, clauses, want = set(), set(), []
+    for i, text in enumerate(texts):
+        marked, at = np.zeros(len(text or "") + 1, bool), 0
+        for one in (text or "").split("\n"):
+            parts = [p.strip(" .") for p in one.split(",")] if one else []
+            said = " ".join(parts)
+            if one and said in lines:
+                marked[at : at + len(one) + 1] = True
+            inner = at
+            for n, part in enumerate(parts):
+                size = len(one) + 1 - (inner - at) if n == len(parts) - 1 else len(part) + 2
+                if part in clauses:
+                    marked[inner : inner + size] = True
+                clauses.add(part)
+                inner += size
+            lines.add(said)
+            at += len(one) + 1
+        want.append("".join(c for c, m in zip(text, marked) if not m) if text is not None else None)
+    rows = substring_dedup.without_repeats(docs, min_words=1).collect()
+    assert sorted((r["doc_id"], r["text"] or "") for r in rows) == sorted([*((i, w or "") for i, w in enumerate(want)), (5, "")])
+    whole = substring_dedup.repeated_spans(docs).where("doc_id = 5").agg(F.max(F.col("end") - F.col("start"))).first()[0]
+    assert whole == len(texts[5])
+
+
 def test_secrets_are_found_and_numbers_are_not(spark):
     texts = [f'in {i} token = "{i:02d}{KEY[2:]}" here' for i in range(30)] + [f"card 45391488034364{i:02d} paid" for i in range(30)]
     texts += [None, "", "nothing", f'token = "{KEY}" and card 4539148803436467 paid']
