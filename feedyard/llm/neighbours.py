@@ -69,6 +69,12 @@ def _matrix(vectors: pa.Array) -> np.ndarray:
     return np.stack([_vector(v) for v in vectors.to_pylist()]) if len(vectors) else np.zeros((0, 1))
 
 
+def _lists(pairs: list[pa.Array]) -> pa.Array:
+    """One list of pairs for each array."""
+    ends = np.cumsum([0] + [len(x) for x in pairs])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.concat_arrays(pairs) if pairs else pa.array([], _PAIRS.value_type))
+
+
 def _closest(groups: pa.Array) -> pa.Array:
     """For each member of a group the ``DEGREE`` closest others that beat its ``least`` score."""
     out = []
@@ -83,20 +89,19 @@ def _closest(groups: pa.Array) -> pa.Array:
             scores[scores < cut[:, None]] = -np.inf
         u, v = np.nonzero(scores > least[:, None])
         out.append(pa.StructArray.from_arrays([pa.array(ids[u]), pa.array(ids[v]), pa.array(scores[u, v])], ["u", "v", "score"]))
-    ends = np.cumsum([0] + [len(x) for x in out])
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.concat_arrays(out) if out else pa.array([], _PAIRS.value_type))
+    return _lists(out)
 
 
-def _better(query: pa.Array, least: pa.Array, near: pa.Array) -> pa.Array:
-    """Neighbours of an expanded node whose inner product with the query reaches ``least``; ids decide between equals."""
+def _better(asking: pa.Array, near: pa.Array) -> pa.Array:
+    """Pairs of a query and a neighbour of the node it expands whose inner product reaches the query's ``least``."""
     out = []
-    for q, t, group in zip(query, least.to_pylist(), near):
-        members = group.values
-        scores = _matrix(members.field("vec")) @ _vector(q.as_py())
-        found = np.flatnonzero(scores >= t)
-        ids = members.field("node").to_numpy()[found]
-        out.append([{"v": v, "score": s} for v, s in zip(ids.tolist(), scores[found].tolist())])
-    return pa.array(out, pa.list_(pa.struct([("v", pa.int64()), ("score", pa.float64())])))
+    for queries, group in zip(asking, near):
+        asks, members = queries.values, group.values
+        scores = _matrix(asks.field("vec")) @ _matrix(members.field("vec")).T
+        u, v = np.nonzero(scores >= asks.field("least").to_numpy()[:, None])
+        ids = asks.field("node").to_numpy()[u], members.field("node").to_numpy()[v]
+        out.append(pa.StructArray.from_arrays([pa.array(ids[0]), pa.array(ids[1]), pa.array(scores[u, v])], ["u", "v", "score"]))
+    return _lists(out)
 
 
 def _leaves(nodes: DataFrame, n: int) -> Column:
@@ -195,8 +200,12 @@ def search(queries: DataFrame, nodes: DataFrame, graph: DataFrame) -> DataFrame:
         if front.isEmpty():
             lists.unpersist()
             return beam.select("node", F.transform("near", lambda e: F.struct(e["score"], e["v"])).alias("near"))
-        met = front.join(lists, "at").select("node", F.explode(F.arrow_udf(_better, "array<struct<v:bigint,score:double>>")("vec", "least", "members")).alias("p"))
-        each = met.groupBy("node", F.col("p.v").alias("v")).agg(F.max("p.score").alias("score"))
+        # Queries that expand the same node share its list, in blocks of bounded size.
+        blocks = front.groupBy("at").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+        block = F.pmod(F.xxhash64("node"), F.col("blocks")).alias("block")
+        asking = front.join(blocks, "at").groupBy("at", block).agg(F.collect_list(F.struct("node", "least", "vec")).alias("asking"))
+        met = asking.join(lists, "at").select(F.explode(F.arrow_udf(_better, PAIRS)("asking", "members")).alias("p"))
+        each = met.groupBy(F.col("p.u").alias("node"), F.col("p.v").alias("v")).agg(F.max("p.score").alias("score"))
         new = each.groupBy("node").agg(F.collect_list(entry(F.col("score"), F.col("v"), F.lit(False))).alias("new"))
         done = F.transform("near", lambda e: entry(e["score"], e["v"], F.lit(True)))
         fresh = F.filter(F.coalesce("new", F.array().cast(_NEAR)), lambda e: ~F.array_contains(F.col("near")["v"], e["v"]))
