@@ -14,6 +14,8 @@ copies cost nothing; they are told apart again in the results.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark import StorageLevel
@@ -31,9 +33,9 @@ LEAF = 1000
 SAMPLE = 20_000
 #: Vectors that point to one node are joined in blocks of about this size.
 BLOCK = 256
-PAIRS = "array<struct<u:bigint,v:bigint,score:double>>"
+#: Pairs that leave a worker together.
+PAIRS = 100_000
 _NEAR = "array<struct<score:double,v:bigint,done:boolean>>"
-_PAIRS = pa.list_(pa.struct([("u", pa.int64()), ("v", pa.int64()), ("score", pa.float64())]))
 
 
 def _best_first(near: Column) -> Column:
@@ -69,39 +71,40 @@ def _matrix(vectors: pa.Array) -> np.ndarray:
     return np.stack([_vector(v) for v in vectors.to_pylist()]) if len(vectors) else np.zeros((0, 1))
 
 
-def _lists(pairs: list[pa.Array]) -> pa.Array:
-    """One list of pairs for each array."""
-    ends = np.cumsum([0] + [len(x) for x in pairs])
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.concat_arrays(pairs) if pairs else pa.array([], _PAIRS.value_type))
+def _closest(members: pa.StructArray) -> tuple[np.ndarray, ...]:
+    """For each member of a group the ``DEGREE`` closest others that beat its ``least`` score."""
+    ids, least = members.field("node").to_numpy(), members.field("least").to_numpy()
+    x = _matrix(members.field("vec"))
+    scores = x @ x.T
+    np.fill_diagonal(scores, -np.inf)
+    if len(ids) > DEGREE:
+        cut = np.partition(scores, len(ids) - DEGREE, axis=1)[:, len(ids) - DEGREE]
+        scores[scores < cut[:, None]] = -np.inf
+    u, v = np.nonzero(scores > least[:, None])
+    return ids[u], ids[v], scores[u, v]
 
 
-def _closest(groups: pa.Array) -> pa.Array:
-    """For each member of a group the ``DEGREE`` closest others that beat its ``least`` score."""
-    out = []
-    for group in groups:
-        members = group.values
-        ids, least = members.field("node").to_numpy(), members.field("least").to_numpy()
-        x = _matrix(members.field("vec"))
-        scores = x @ x.T
-        np.fill_diagonal(scores, -np.inf)
-        if len(ids) > DEGREE:
-            cut = np.partition(scores, len(ids) - DEGREE, axis=1)[:, len(ids) - DEGREE]
-            scores[scores < cut[:, None]] = -np.inf
-        u, v = np.nonzero(scores > least[:, None])
-        out.append(pa.StructArray.from_arrays([pa.array(ids[u]), pa.array(ids[v]), pa.array(scores[u, v])], ["u", "v", "score"]))
-    return _lists(out)
-
-
-def _better(asking: pa.Array, near: pa.Array) -> pa.Array:
-    """Pairs of a query and a neighbour of the node it expands whose inner product reaches the query's ``least``."""
-    out = []
-    for queries, group in zip(asking, near):
-        asks, members = queries.values, group.values
-        scores = _matrix(asks.field("vec")) @ _matrix(members.field("vec")).T
-        u, v = np.nonzero(scores >= asks.field("least").to_numpy()[:, None])
-        ids = asks.field("node").to_numpy()[u], members.field("node").to_numpy()[v]
-        out.append(pa.StructArray.from_arrays([pa.array(ids[0]), pa.array(ids[1]), pa.array(scores[u, v])], ["u", "v", "score"]))
-    return _lists(out)
+def _better(asking: pa.StructArray, members: pa.StructArray) -> tuple[np.ndarray, ...]:
+    """Queries and neighbours of the node they expand whose inner product reaches the query's ``least``."""
+    scores = _matrix(asking.field("vec")) @ _matrix(members.field("vec")).T
+    u, v = np.nonzero(scores >= asking.field("least").to_numpy()[:, None])
+    return asking.field("node").to_numpy()[u], members.field("node").to_numpy()[v], scores[u, v]
+
+
+def _compared(groups: DataFrame, compare) -> DataFrame:
+    """Rows ``u, v, score`` that ``compare`` makes of the arrays of each row, passed on as soon as there are many."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found, size = [], 0
+            for row in range(batch.num_rows):
+                found.append(compare(*[column[row].values for column in batch.columns]))
+                size += len(found[-1][0])
+                if size >= PAIRS or row == batch.num_rows - 1:
+                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], names=["u", "v", "score"])
+                    found, size = [], 0
+
+    return groups.mapInArrow(run, "u long, v long, score double")
 
 
 def _leaves(nodes: DataFrame, n: int) -> Column:
@@ -150,10 +153,6 @@ def _best(pairs: DataFrame) -> DataFrame:
     return reliable_checkpoint(each.withColumn("rank", rank).where(F.col("rank") <= DEGREE).drop("rank"))
 
 
-def _joined(groups: DataFrame) -> DataFrame:
-    return groups.select(F.explode(F.arrow_udf(_closest, PAIRS)("members")).alias("p")).select("p.*")
-
-
 def build(nodes: DataFrame) -> DataFrame:
     """Graph ``u, v, score`` over ``nodes`` (``node``, packed ``vec``)."""
     n = nodes.count()
@@ -161,7 +160,7 @@ def build(nodes: DataFrame) -> DataFrame:
         return nodes.sparkSession.createDataFrame([], "u long, v long, score double")
     member = F.struct("node", F.lit(float("-inf")).alias("least"), "vec")
     leaves = nodes.select("node", "vec", F.explode(_leaves(nodes, n)).alias("leaf"))
-    graph = _best(_joined(leaves.groupBy("leaf").agg(F.collect_list(member).alias("members"))))
+    graph = _best(_compared(leaves.groupBy("leaf").agg(F.collect_list(member).alias("members")).select("members"), _closest))
     for _ in range(ROUNDS):
         lists = graph.groupBy("u").agg(F.when(F.count("*") >= DEGREE, F.min("score")).alias("least"))
         known = nodes.join(lists, nodes["node"] == lists["u"], "left").select(
@@ -174,7 +173,7 @@ def build(nodes: DataFrame) -> DataFrame:
         out = out.select("centre", "node", F.explode(F.sequence(F.lit(0), F.coalesce("blocks", F.lit(1)) - 1)).alias("block"))
         met = into.unionByName(out).distinct().join(known, "node")
         groups = met.groupBy("centre", "block").agg(F.collect_list(F.struct("node", "least", "vec")).alias("members"))
-        graph = _best(graph.unionByName(_joined(groups)))
+        graph = _best(graph.unionByName(_compared(groups.select("members"), _closest)))
     return graph
 
 
@@ -204,8 +203,8 @@ def search(queries: DataFrame, nodes: DataFrame, graph: DataFrame) -> DataFrame:
         blocks = front.groupBy("at").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
         block = F.pmod(F.xxhash64("node"), F.col("blocks")).alias("block")
         asking = front.join(blocks, "at").groupBy("at", block).agg(F.collect_list(F.struct("node", "least", "vec")).alias("asking"))
-        met = asking.join(lists, "at").select(F.explode(F.arrow_udf(_better, PAIRS)("asking", "members")).alias("p"))
-        each = met.groupBy(F.col("p.u").alias("node"), F.col("p.v").alias("v")).agg(F.max("p.score").alias("score"))
+        met = _compared(asking.join(lists, "at").select("asking", "members"), _better)
+        each = met.groupBy(F.col("u").alias("node"), "v").agg(F.max("score").alias("score"))
         new = each.groupBy("node").agg(F.collect_list(entry(F.col("score"), F.col("v"), F.lit(False))).alias("new"))
         done = F.transform("near", lambda e: entry(e["score"], e["v"], F.lit(True)))
         fresh = F.filter(F.coalesce("new", F.array().cast(_NEAR)), lambda e: ~F.array_contains(F.col("near")["v"], e["v"]))
