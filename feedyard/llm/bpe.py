@@ -37,7 +37,7 @@ NONE = 1 << 62
 CACHE_BYTES = 128 << 20
 ENTRY_BYTES = 190
 CACHED_LENGTH = 40
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 1 << 20
 
 
 def _byte_characters() -> list[str]:
@@ -216,6 +216,8 @@ def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
                 ]
                 start += len(part)
                 yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "ids", "n_tokens", "decoded"])
+            # Workers outlive their tasks; what this batch took should not stay with them.
+            pa.default_memory_pool().release_unused()
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {id_type}, ids binary, n_tokens long, decoded string")

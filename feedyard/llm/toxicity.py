@@ -35,7 +35,7 @@ SPREAD = 20  # differences beyond this many bytes count as this many
 #: ASCII letters and all bytes of other letters stay, everything else parts words.
 LETTERS = bytes(b if b >= 128 or 97 <= b <= 122 else 32 for b in range(256))
 #: Words remembered at most, in two halves of which the older goes first.
-CACHED_WORDS = 300_000
+CACHED_WORDS = 120_000
 #: A toxic word occurs in so many times more toxic texts than its use in ordinary texts would give.
 TIMES = 4
 #: Labelled texts that the dictionaries are fitted on, at most, and their greatest length.
