@@ -16,7 +16,7 @@ from pyspark.sql.window import Window
 from feedyard.functions import corridor_of, duration_hours, snapshot_ts, wall_clock
 from feedyard.functions import strict_point_ok, text_length
 from feedyard.operators.checks import key_violations as _key_violations
-from feedyard.operators.ordering import file_catalog, later_min, newest_file, number_files
+from feedyard.operators.ordering import file_catalog, later_min, newest_file, number_files, stays
 from feedyard.plans import sqlbits as q
 from feedyard.schemas import ROAD_FIELDS, ROAD_VALUE_FIELDS, SILVER_LIMITS
 from feedyard.session import read_table
@@ -193,6 +193,27 @@ def disruption_reopenings(records: DataFrame) -> DataFrame:
     )
 
 
+def disruption_overruns(records: DataFrame) -> DataFrame:
+    """Stays in the feed that lasted beyond the end first published for them.
+
+    A stay is a run of consecutive snapshots that hold the disruption.  Ends
+    published later don't move the promise; they show as ``last_end``.
+    """
+    files = number_files(file_catalog(records).where("snapshot_ts is not null"))
+    ends = records.where(F.col("id").isNotNull()).groupBy("source_file", "id").agg(F.max(wall_clock("endDateTime")).alias("end"))
+    published = F.when(F.col("end").isNotNull(), F.struct("file_no", "end"))
+    found = stays(
+        ends, files, "id",
+        F.min_by("source_file", "file_no").alias("source_file"),
+        F.min(published)["end"].alias("promised_end"),
+        F.max(published)["end"].alias("last_end"),
+    )
+    return found.where(F.col("last_seen") > F.col("promised_end")).select(
+        "id", "source_file", "first_seen", "last_seen", "promised_end", "last_end",
+        duration_hours("promised_end", "last_seen").alias("overrun_hours"), "gone_by",
+    )
+
+
 def key_violations(records: DataFrame) -> DataFrame:
     """Null or repeated ids within each landed file."""
     return _key_violations(records, ["source_file", "id"], ROAD_FIELDS)
@@ -333,6 +354,10 @@ def run_disruption_reopenings(spark, tables_dir):
     return disruption_reopenings(read_table(spark, tables_dir, "road_history").unionByName(_records(spark, tables_dir)))
 
 
+def run_disruption_overruns(spark, tables_dir):
+    return disruption_overruns(read_table(spark, tables_dir, "road_history").unionByName(_records(spark, tables_dir)))
+
+
 def run_change_log(spark, tables_dir):
     return change_log(_records(spark, tables_dir))
 
@@ -548,3 +573,17 @@ l AS (SELECT id, source_file, ts, lag(ts) OVER w AS left_ts, n - lag(n) OVER w -
       FROM s JOIN f USING (source_file) WINDOW w AS (PARTITION BY id ORDER BY n))
 SELECT * FROM l WHERE missed > 0 AND start > before
 """
+
+DISRUPTION_OVERRUNS_SQL = f"""
+WITH r AS (SELECT source_file, id, endDateTime FROM road_history UNION ALL SELECT source_file, id, endDateTime FROM road_records),
+f AS (SELECT source_file, ts, row_number() OVER (ORDER BY ts, source_file) AS n
+      FROM (SELECT DISTINCT source_file, {q.stamp('source_file')} AS ts FROM r)),
+s AS (SELECT id, n, source_file, ts, max({q.ts('endDateTime')}) AS e FROM r JOIN f USING (source_file) WHERE id IS NOT NULL GROUP BY ALL),
+b AS (SELECT *, n - lag(n) OVER (PARTITION BY id ORDER BY n) AS step FROM s),
+g AS (SELECT *, count(*) FILTER (step IS NULL OR step > 1) OVER (PARTITION BY id ORDER BY n) AS stay FROM b),
+t AS (SELECT id, arg_min(source_file, n) AS source_file, min(ts) AS first_seen, max(ts) AS last_seen, max(n) AS last_n,
+             arg_min(e, n) FILTER (e IS NOT NULL) AS promised, arg_max(e, n) FILTER (e IS NOT NULL) AS last_end
+      FROM g GROUP BY id, stay)
+SELECT id, t.source_file, first_seen, last_seen, promised, last_end, {q.micros('promised', 'last_seen')} / 3600000000.0, f.ts
+FROM t LEFT JOIN f ON f.n = last_n + 1 WHERE last_seen > promised
+"""

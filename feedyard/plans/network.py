@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from feedyard.functions import snapshot_ts, wall_clock
 from feedyard.functions.text import street_of
-from feedyard.operators.ordering import file_catalog, number_files
+from feedyard.operators.ordering import file_catalog, number_files, running_count
 from feedyard.plans import sqlbits as q
-from feedyard.session import read_table
+from feedyard.session import read_table, written
 
 
-def bus_segment_times(bus: DataFrame) -> DataFrame:
-    """Running times between stops that a vehicle is predicted to reach one after the other.
+SEGMENT = ["lineId", "direction", "from_station", "to_station"]
+
+
+def segment_trips(bus: DataFrame) -> DataFrame:
+    """Single vehicles' predicted ``seconds`` between stops that they reach one after the other.
 
     Rows move once, by file and vehicle: finding a stop's earliest time and
     the stop after it both work within a vehicle's predictions of one file.
@@ -23,10 +26,14 @@ def bus_segment_times(bus: DataFrame) -> DataFrame:
     rows = bus.where(F.col("timeToStation") >= 0).select(*trip, F.trim("stationName").alias("from_station"), "timeToStation")
     times = rows.dropna().repartition(*trip).groupBy(*trip, "from_station").agg(F.min("timeToStation").alias("t"))
     ahead = Window.partitionBy(*trip).orderBy("t", "from_station")
-    legs = times.withColumns(
+    return times.withColumns(
         {"to_station": F.lead("from_station").over(ahead), "seconds": F.lead("t").over(ahead) - F.col("t")}
     ).where("to_station is not null")
-    return legs.groupBy("lineId", "direction", "from_station", "to_station").agg(
+
+
+def bus_segment_times(bus: DataFrame) -> DataFrame:
+    """Running times between stops that a vehicle is predicted to reach one after the other."""
+    return segment_trips(bus).groupBy("lineId", "direction", "from_station", "to_station").agg(
         F.count("*").alias("trips"),
         F.count_distinct("vehicleId").alias("vehicles"),
         F.median("seconds").alias("median_seconds"),
@@ -52,6 +59,11 @@ def line_coverage_gaps(bus: DataFrame) -> DataFrame:
     return dated.groupBy("lineId", "poll_date", "stationName").agg(F.count("*").alias("gaps"))
 
 
+def streets_of_stop(name: str) -> Column:
+    """Streets that a stop may be on, in lower case: its name and the parts of it between slashes."""
+    return F.transform(F.array_append(F.split(name, "/"), F.col(name)), lambda part: F.lower(F.trim(part)))
+
+
 def disrupted_bus_lines(bus: DataFrame, silver: DataFrame) -> DataFrame:
     """Disruptions on a street where a line had a stop while they were active.
 
@@ -59,9 +71,8 @@ def disrupted_bus_lines(bus: DataFrame, silver: DataFrame) -> DataFrame:
     the street's.  A line's rows collapse to one per file and name before they
     meet disruptions, so a disruption meets each file of a line at most once.
     """
-    name = F.explode(F.array_append(F.split("stationName", "/"), F.col("stationName")))
-    stops = bus.where(F.col("lineId").isNotNull()).select("lineId", "source_file", name.alias("name"))
-    stops = stops.withColumn("street", F.lower(F.trim("name"))).drop("name").where("street != ''").distinct()
+    stops = bus.where(F.col("lineId").isNotNull()).select("lineId", "source_file", F.explode(streets_of_stop("stationName")).alias("street"))
+    stops = stops.where("street != ''").distinct()
     stops = stops.withColumn("ts", snapshot_ts("source_file"))
     works = silver.select(
         "id", "category", "severity", F.lower(street_of("location")).alias("street"),
@@ -73,6 +84,61 @@ def disrupted_bus_lines(bus: DataFrame, silver: DataFrame) -> DataFrame:
     )
 
 
+def disrupted_stops(visits: DataFrame, silver: DataFrame) -> DataFrame:
+    """The rows of ``visits(ts, stop)`` at whose time a disruption is active on a street of the stop.
+
+    Starts and ends of disruptions and the times asked for are put in order on
+    each street; a time is disrupted if more disruptions have started than
+    ended.  So no visit is joined with the disruptions of its street, however
+    many there are.
+    """
+    at_streets = visits.select("ts", "stop", F.explode(F.array_distinct(streets_of_stop("stop"))).alias("street")).where("street != ''")
+    works = silver.select(
+        F.lower(street_of("location")).alias("street"), wall_clock("startDateTime").alias("start"), wall_clock("endDateTime").alias("end")
+    ).where("start < end")
+    turn = F.explode(F.array(F.struct(F.col("start").alias("ts"), F.lit(1).alias("n")), F.struct(F.col("end").alias("ts"), F.lit(-1).alias("n"))))
+    turns = works.select("street", turn.alias("turn")).groupBy("street", "turn.ts").agg(F.sum("turn.n").alias("n"))
+    asked = at_streets.select("street", "ts").distinct()
+    line = turns.withColumn("asked", F.lit(False)).unionByName(asked.withColumns({"n": F.lit(0).cast("long"), "asked": F.lit(True)}))
+    counted = running_count(line, F.col("n"), ["street"], ["ts", "asked"], "active")
+    busy = counted.where("asked and active > 0").select("street", "ts")
+    return at_streets.join(busy, ["street", "ts"], "left_semi").select("ts", "stop").distinct()
+
+
+def disruption_bus_delays(bus: DataFrame, silver: DataFrame) -> DataFrame:
+    """Mean running times between two stops with and without a disruption on the street of either.
+
+    Only segments with trips of both kinds are listed.  Trips with equal
+    segment, time and running time collapse before they meet the disruptions.
+    """
+    trips = segment_trips(bus).withColumn("ts", snapshot_ts("source_file")).where("ts is not null")
+    trips = written(trips.groupBy(*SEGMENT, "ts", "seconds").agg(F.count("*").alias("n")), "segment_trips")
+    visits = trips.select("ts", F.explode(F.array("from_station", "to_station")).alias("stop")).distinct()
+    hit = written(disrupted_stops(visits, silver), "disrupted_stops")
+    for end in ("from_station", "to_station"):
+        met = hit.select("ts", F.col("stop").alias(end), F.lit(True).alias(f"{end}_hit"))
+        trips = trips.join(met, ["ts", end], "left")
+    disrupted = F.coalesce("from_station_hit", "to_station_hit", F.lit(False))
+
+    def total(value: Column, kind: Column) -> Column:
+        return F.sum(F.when(kind, value).otherwise(0))
+
+    n, seconds = F.col("n"), F.col("n") * F.col("seconds")
+    sums = trips.groupBy(*SEGMENT).agg(
+        total(n, disrupted).alias("disrupted_trips"),
+        total(n, ~disrupted).alias("clear_trips"),
+        total(seconds, disrupted).alias("disrupted_sum"),
+        total(seconds, ~disrupted).alias("clear_sum"),
+    )
+    means = sums.where("disrupted_trips > 0 and clear_trips > 0").withColumns(
+        {f"{kind}_seconds": F.col(f"{kind}_sum") / F.col(f"{kind}_trips") for kind in ("disrupted", "clear")}
+    )
+    return means.select(
+        *SEGMENT, "disrupted_trips", "clear_trips", "disrupted_seconds", "clear_seconds",
+        (F.col("disrupted_seconds") - F.col("clear_seconds")).alias("delay_seconds"),
+    )
+
+
 def run_bus_segment_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bus_segment_times(read_table(spark, tables_dir, "bus_arrivals"))
 
@@ -85,6 +151,10 @@ def run_disrupted_bus_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return disrupted_bus_lines(read_table(spark, tables_dir, "bus_arrivals"), read_table(spark, tables_dir, "disruptions_current"))
 
 
+def run_disruption_bus_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return disruption_bus_delays(read_table(spark, tables_dir, "bus_arrivals"), read_table(spark, tables_dir, "disruptions_current"))
+
+
 BUS_SEGMENT_TIMES_SQL = """
 WITH t AS (SELECT source_file, lineId, direction, vehicleId, trim(stationName) AS stop, min(timeToStation) AS t
            FROM bus_arrivals WHERE timeToStation >= 0 AND vehicleId IS NOT NULL AND stationName IS NOT NULL
@@ -116,3 +186,21 @@ b AS (SELECT DISTINCT lineId, source_file, {q.stamp('source_file')} AS ts,
 SELECT lineId, id, category, severity, count(DISTINCT source_file), min(ts), max(ts)
 FROM b JOIN d USING (street) WHERE street <> '' AND ts >= s AND ts < e GROUP BY ALL
 """
+
+DISRUPTION_BUS_DELAYS_SQL = f"""
+WITH t AS (SELECT source_file, lineId, direction, vehicleId, trim(stationName) AS stop, min(timeToStation) AS t
+           FROM bus_arrivals WHERE timeToStation >= 0 AND vehicleId IS NOT NULL AND stationName IS NOT NULL
+             AND lineId IS NOT NULL AND direction IS NOT NULL GROUP BY ALL),
+l AS (SELECT *, {q.stamp('source_file')} AS ts, lead(stop) OVER w AS next_stop, lead(t) OVER w - t AS seconds FROM t
+      WINDOW w AS (PARTITION BY source_file, lineId, direction, vehicleId ORDER BY t, stop)),
+d AS (SELECT {q.ts('startDateTime')} AS s, {q.ts('endDateTime')} AS e,
+             lower(trim(string_split(regexp_replace(location, '^\\[[^\\]]*\\]', ''), '(')[1])) AS street FROM disruptions_current),
+p AS (SELECT ts, stop, lower(trim(unnest(list_append(string_split(stop, '/'), stop)))) AS street
+      FROM (SELECT ts, stop FROM l UNION SELECT ts, next_stop FROM l)),
+h AS (SELECT DISTINCT ts, stop FROM p JOIN d USING (street) WHERE street <> '' AND ts >= s AND ts < e),
+k AS (SELECT *, (ts, stop) IN (SELECT (ts, stop) FROM h) OR (ts, next_stop) IN (SELECT (ts, stop) FROM h) AS hit
+      FROM l WHERE next_stop IS NOT NULL AND ts IS NOT NULL)
+SELECT lineId, direction, stop, next_stop, count(*) FILTER (hit) AS a, count(*) FILTER (NOT hit) AS b, avg(seconds) FILTER (hit),
+       avg(seconds) FILTER (NOT hit), avg(seconds) FILTER (hit) - avg(seconds) FILTER (NOT hit)
+FROM k GROUP BY ALL HAVING a > 0 AND b > 0
+"""

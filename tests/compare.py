@@ -11,6 +11,7 @@ import duckdb
 
 TABLES = [
     "feed_responses",
+    "landed_lines",
     "road_records",
     "road_history",
     "bus_arrivals",

@@ -1,5 +1,7 @@
 """Snapshot history reports, checked against DuckDB SQL."""
 
+import datetime as dt
+
 import pytest
 
 from feedyard.plans import history
@@ -19,6 +21,7 @@ CASES = [
     (history.run_stale_silver_ids, history.STALE_SILVER_IDS_SQL),
     (history.run_snapshot_catalog, history.SNAPSHOT_CATALOG_SQL),
     (history.run_disruption_reopenings, history.DISRUPTION_REOPENINGS_SQL),
+    (history.run_disruption_overruns, history.DISRUPTION_OVERRUNS_SQL),
 ]
 
 
@@ -42,3 +45,15 @@ def test_approx_distinct_ids_within_five_percent(spark, request, where):
     for d, files, ids in exact:
         assert got[d][0] == files
         assert abs(got[d][1] - ids) <= 0.05 * ids
+
+
+def test_overruns_count_from_the_first_published_end(spark):
+    # Sightings made up for the test: the end is published late, then moved; the disruption leaves and comes back on time.
+    rows = [
+        ("s_20300101_000000", "a", None), ("s_20300102_000000", "a", "2030-01-02T12:00:00Z"),
+        ("s_20300103_000000", "a", "2030-01-09T00:00:00+01:00"), ("s_20300103_000000", "a", "2030-01-08T00:00:00Z"),
+        ("s_20300104_000000", "b", "TBC"), ("s_20300105_000000", "a", "2030-01-06T00:00:00Z"), ("undated", "a", None),
+    ]
+    got = history.disruption_overruns(spark.createDataFrame(rows, "source_file string, id string, endDateTime string")).collect()
+    day = lambda d, h=0: dt.datetime(2030, 1, d, h)
+    assert [tuple(r) for r in got] == [("a", "s_20300101_000000", day(1), day(3), day(2, 12), day(9), 12.0, day(4))]

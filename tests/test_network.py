@@ -9,6 +9,7 @@ CASES = [
     (network.run_bus_segment_times, network.BUS_SEGMENT_TIMES_SQL),
     (network.run_line_coverage_gaps, network.LINE_COVERAGE_GAPS_SQL),
     (network.run_disrupted_bus_lines, network.DISRUPTED_BUS_LINES_SQL),
+    (network.run_disruption_bus_delays, network.DISRUPTION_BUS_DELAYS_SQL),
     (feeds.run_feed_outages, feeds.FEED_OUTAGES_SQL),
     (facts.run_fact_activity_sync, facts.FACT_ACTIVITY_SYNC_SQL),
 ]
@@ -19,3 +20,20 @@ CASES = [
 def test_matches_sql(spark, request, where, run, sql):
     tables = request.getfixturevalue(where)
     assert_same(run(spark, tables), tables, sql)
+
+
+def test_delays_compare_trips_during_works_with_others(spark):
+    # Predictions and works made up for the test; two works overlap, one ends as the third snapshot is taken.
+    def trip(hour, seconds):
+        at = f"bus_20300101_{hour:02}0000.jsonl"
+        return [(at, "v", "1", "inbound", "High Street / Market", 10), (at, "v", "1", "inbound", "Station", 10 + seconds)]
+
+    bus = spark.createDataFrame(
+        trip(8, 60) + trip(10, 100) * 2 + trip(12, 80),
+        "source_file string, vehicleId string, lineId string, direction string, stationName string, timeToStation long",
+    )
+    works = [("[A1] HIGH STREET (AB1)", "2030-01-01T09:00:00Z", "2030-01-01T12:00:00Z"), ("High Street", "2030-01-01T10:00:00Z", "2030-01-01T11:00:00Z")]
+    works += [("Station", "2030-01-01T13:00:00Z", "2030-01-01T07:00:00Z"), (None, "2030-01-01T00:00:00Z", "2030-01-02T00:00:00Z")]
+    silver = spark.createDataFrame(works, "location string, startDateTime string, endDateTime string")
+    got = [tuple(r) for r in network.disruption_bus_delays(bus, silver).collect()]
+    assert got == [("1", "inbound", "High Street / Market", "Station", 1, 2, 100.0, 70.0, 30.0)]
