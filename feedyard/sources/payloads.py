@@ -63,7 +63,9 @@ def variant_kind(v) -> Column:
     )
 
 
-def records(responses: DataFrame, fields: list[str], types: dict[str, str] | None = None, only_objects: bool = False) -> DataFrame:
+def records(
+    responses: DataFrame, fields: list[str], types: dict[str, str] | None = None, only_objects: bool = False, text: str | None = None
+) -> DataFrame:
     """One row per array element that is an object, for usable responses.
 
     With ``only_objects``, responses that hold an element of another kind give no rows.
@@ -71,7 +73,8 @@ def records(responses: DataFrame, fields: list[str], types: dict[str, str] | Non
     Columns: ``response_id``, ``requested_at``, ``endpoint``, ``record_no``
     (position in the array from 1) and the requested top-level fields
     (string unless ``types`` says otherwise).  Other keys are dropped; a
-    missing key or JSON null gives null.
+    missing key or JSON null gives null.  ``text`` names a column for the
+    record's JSON as sent.
     """
     types = types or {}
     schema = ", ".join(f"`{f}`: {types.get(f, 'string')}" for f in fields)
@@ -94,7 +97,16 @@ def records(responses: DataFrame, fields: list[str], types: dict[str, str] | Non
         "endpoint",
         (F.col("pos") + 1).cast("int").alias("record_no"),
         parsed.alias("r"),
-    ).select("response_id", "requested_at", "endpoint", "record_no", *[F.col(f"r.`{f}`").alias(f) for f in fields])
+        *([F.col("e.text").alias(text)] if text else []),
+    ).select("response_id", "requested_at", "endpoint", "record_no", *[F.col(f"r.`{f}`").alias(f) for f in fields], *([text] if text else []))
+
+
+def line_records(lines: DataFrame, line: str, fields: list[str]) -> DataFrame:
+    """Add the top-level ``fields`` of each line of JSON as text, and ``is_record``, false unless the line is an object."""
+    schema = ", ".join(f"`{f}`: string" for f in fields)
+    is_object = F.try_variant_get("doc", "$", "map<string,variant>").isNotNull()
+    parsed = _parsed(lines, F.col(line)).withColumns({"is_record": is_object, "r": F.from_json(line, f"struct<{schema}>")})
+    return parsed.select(*lines.columns, "is_record", *[F.when(F.col("is_record"), F.col(f"r.`{f}`")).alias(f) for f in fields])
 
 
 def object_records(responses: DataFrame) -> DataFrame:
