@@ -6,7 +6,7 @@ strict: truncated text, trailing junk and error objects are told apart from
 arrays.  Objects may repeat a key; the last value counts.  A body beyond the
 size that VARIANT can hold stops the job instead of passing for invalid.  Field text is read with ``from_json`` against a declared
 schema of string fields, which unescapes strings and keeps nested lists and
-objects as their JSON text in the order received.
+objects as their JSON text in the order received, numbers written as sent.
 """
 
 from __future__ import annotations
@@ -21,6 +21,11 @@ ROAD_ENDPOINT = "road/disruption"
 VARIANT_BYTES = 128 << 20
 REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
 
+#: Stands on both sides of a number while JSON text is taken apart (a character of the private use area).
+_MARK = "\ue000"
+#: What comes before the next number with a fraction or exponent, strings taken whole, and that number.
+_NEXT_FRACTION = r'(?s)\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+"|-?+[0-9]++(?![.eE]))*+)(-?+[0-9]++[.eE][-+.0-9eE]*+)'
+
 
 def feed_of(endpoint) -> Column:
     """``road``, ``bus`` or null for an endpoint path."""
@@ -50,6 +55,17 @@ def with_document(responses: DataFrame) -> DataFrame:
     )
 
 
+def _numbers_marked(json) -> Column:
+    """JSON text with its fractions as marked strings, since ``from_json`` would write 0.0005 as 5.0E-4."""
+    return F.regexp_replace(json, _NEXT_FRACTION, f'$1"{_MARK}$2{_MARK}"')
+
+
+def _as_sent(text) -> Column:
+    """Text taken out of marked JSON, with its numbers as they were."""
+    c = F.col(text) if isinstance(text, str) else text
+    return F.when(c.contains(_MARK), F.regexp_replace(c, f'"?{_MARK}([-+.0-9eE]+){_MARK}"?', "$1")).otherwise(c)
+
+
 def variant_kind(v) -> Column:
     """JSON kind of a variant value: string, number, boolean, null, list or object."""
     t = F.schema_of_variant(F.col(v) if isinstance(v, str) else v)
@@ -79,7 +95,7 @@ def records(
     types = types or {}
     schema = ", ".join(f"`{f}`: {types.get(f, 'string')}" for f in fields)
     d = with_document(responses).where(F.col("elements").isNotNull())
-    texts = F.from_json(F.col("body"), "array<string>")
+    texts = F.from_json(_numbers_marked("body"), "array<string>")
     is_object = lambda x: F.try_variant_get(x, "$", "map<string,variant>").isNotNull()
     is_obj = F.transform(F.col("elements"), is_object)
     if only_objects:
@@ -97,16 +113,20 @@ def records(
         "endpoint",
         (F.col("pos") + 1).cast("int").alias("record_no"),
         parsed.alias("r"),
-        *([F.col("e.text").alias(text)] if text else []),
-    ).select("response_id", "requested_at", "endpoint", "record_no", *[F.col(f"r.`{f}`").alias(f) for f in fields], *([text] if text else []))
+        *([_as_sent("e.text").alias(text)] if text else []),
+    ).select(
+        "response_id", "requested_at", "endpoint", "record_no",
+        *[(F.col(f"r.`{f}`") if f in types else _as_sent(f"r.`{f}`")).alias(f) for f in fields],
+        *([text] if text else []),
+    )
 
 
 def line_records(lines: DataFrame, line: str, fields: list[str]) -> DataFrame:
     """Add the top-level ``fields`` of each line of JSON as text, and ``is_record``, false unless the line is an object."""
     schema = ", ".join(f"`{f}`: string" for f in fields)
     is_object = F.try_variant_get("doc", "$", "map<string,variant>").isNotNull()
-    parsed = _parsed(lines, F.col(line)).withColumns({"is_record": is_object, "r": F.from_json(line, f"struct<{schema}>")})
-    return parsed.select(*lines.columns, "is_record", *[F.when(F.col("is_record"), F.col(f"r.`{f}`")).alias(f) for f in fields])
+    parsed = _parsed(lines, F.col(line)).withColumns({"is_record": is_object, "r": F.from_json(_numbers_marked(line), f"struct<{schema}>")})
+    return parsed.select(*lines.columns, "is_record", *[F.when(F.col("is_record"), _as_sent(f"r.`{f}`")).alias(f) for f in fields])
 
 
 def object_records(responses: DataFrame) -> DataFrame:

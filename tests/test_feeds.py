@@ -5,8 +5,10 @@ import json
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from feedyard.plans import feeds
+from feedyard.sources import payloads
 from tests.compare import assert_same, close, norm
 
 CASES = [
@@ -115,7 +117,6 @@ def test_schema_drift_matches_python_walk(spark, request, where):
 def test_repeated_keys_deep_leaves_and_large_bodies_are_read(spark):
     import json
 
-    from feedyard.sources import payloads
 
     deep = {"leaf": "end"}
     for _ in range(70):
@@ -143,3 +144,16 @@ def test_leaves_that_share_a_path_count_their_record_once(spark):
     assert found == {"a.b": (2, 2 / 3, ["null", "number", "string"]), "a.OBJECT<.c>.d": (1, 1 / 3, ["list"])}
     assert feeds.flatten_records(responses).where("path = 'a.b'").count() == 3
     assert feeds.flatten_records(responses.where("response_id = 1")).count() == 0
+
+
+def test_numbers_in_fields_stay_as_sent(spark):
+    # Bodies made up for the test; the second has a very long text full of escapes.
+    point = '{"lon":-0.000596, "lat":51.50,"list":[1E5,7,"1.50 \\" 2.5"]}'
+    bodies = ['[{"id":1.10,"point":' + point + '}]', '[{"comments":"' + '\\"1.5' * 300_000 + '","point":[0.0001,2]}]']
+    rows = [(i, "road/disruption", 200, b) for i, b in enumerate(bodies)]
+    responses = spark.createDataFrame(rows, "response_id long, endpoint string, http_status int, body string")
+    responses = responses.withColumn("requested_at", F.lit("2030-01-01").cast("timestamp_ntz"))
+    first, second = payloads.records(responses, ["id", "comments", "point"], text="sent").orderBy("response_id").collect()
+    assert (first["id"], first["point"].replace(" ", "")) == ("1.10", point.replace(" ", ""))
+    assert (second["comments"], second["point"]) == ('"1.5' * 300_000, "[0.0001,2]")
+    assert '"id":1.10' in first["sent"]
