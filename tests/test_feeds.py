@@ -117,7 +117,6 @@ def test_schema_drift_matches_python_walk(spark, request, where):
 def test_repeated_keys_deep_leaves_and_large_bodies_are_read(spark):
     import json
 
-
     deep = {"leaf": "end"}
     for _ in range(70):
         deep = {"a": deep}
