@@ -4,7 +4,9 @@ Implements the alternating large-star / small-star algorithm of Kiveris et
 al. ("Connected Components in MapReduce and Beyond", SoCC 2014), which
 converges in O(log^2 n) rounds and keeps every step a group-by or a join.
 Each round's edges are checkpointed to the shared checkpoint folder so the
-lineage stays short and a lost executor recomputes one round only.
+lineage stays short and a lost executor recomputes one round only.  All joins
+sort and merge: a broadcast would gather edges in the driver's memory, where
+those of several rounds add up.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     sym = _both_ways(edges)
     m = sym.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
-    out = sym.join(m, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v"))
+    out = sym.join(m.hint("merge"), "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v"))
     return out.where(F.col("u") != F.col("v")).distinct()
 
 
@@ -30,7 +32,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     sym = _both_ways(edges)
     lower = sym.where(F.col("v") < F.col("u"))
     m = lower.groupBy("u").agg(F.min("v").alias("m"))
-    j = lower.join(m, "u")
+    j = lower.join(m.hint("merge"), "u")
     out = j.select(F.col("v").alias("u"), "m").unionByName(j.select("u", "m").distinct())
     return out.where(F.col("u") != F.col("m")).select("u", F.col("m").alias("v")).distinct()
 
@@ -53,4 +55,4 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         torn = e.groupBy("u").count().where("count > 1").select("u")
         if torn.unionByName(e.select(F.col("v").alias("u")).intersect(e.select("u"))).isEmpty():
             break
-    return nodes.join(e, nodes["node"] == e["u"], "left").select("node", F.coalesce("v", "node").alias("root"))
+    return nodes.join(e.hint("merge"), nodes["node"] == e["u"], "left").select("node", F.coalesce("v", "node").alias("root"))

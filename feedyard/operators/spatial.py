@@ -130,7 +130,7 @@ def cell_links(points: DataFrame, key: str, lon: str, lat: str, radius_m: float)
         *[F.max(c).alias(f"{c}_hi") for c in ("_x", "_y", "_z")],
     )
     members = reliable_checkpoint(
-        p.join(cubes.select(*cube, "cube_key"), cube).select(key, "cube_key", lon, lat, *cube)
+        p.join(cubes.select(*cube, "cube_key").hint("merge"), cube).select(key, "cube_key", lon, lat, *cube)
     )
 
     offsets = [
@@ -149,7 +149,7 @@ def cell_links(points: DataFrame, key: str, lon: str, lat: str, radius_m: float)
         (F.col("a_cy") + F.col("o.dy")).alias("_ty"),
         (F.col("a_cz") + F.col("o.dz")).alias("_tz"),
     )
-    pairs = probe.join(b, (F.col("_tx") == F.col("b_cx")) & (F.col("_ty") == F.col("b_cy")) & (F.col("_tz") == F.col("b_cz")))
+    pairs = probe.join(b.hint("merge"), (F.col("_tx") == F.col("b_cx")) & (F.col("_ty") == F.col("b_cy")) & (F.col("_tz") == F.col("b_cz")))
 
     def axis(c: str):
         far = F.greatest(F.abs(F.col(f"a{c}_hi") - F.col(f"b{c}_lo")), F.abs(F.col(f"b{c}_hi") - F.col(f"a{c}_lo")))
@@ -169,8 +169,8 @@ def cell_links(points: DataFrame, key: str, lon: str, lat: str, radius_m: float)
     ma = members.select(F.col("cube_key").alias("u"), F.col(lon).alias("lon_a"), F.col(lat).alias("lat_a"))
     mb = members.select(F.col("cube_key").alias("v"), F.col(lon).alias("lon_b"), F.col(lat).alias("lat_b"))
     checked = (
-        unsure.join(ma, "u")
-        .join(mb, "v")
+        unsure.join(ma.hint("merge"), "u")
+        .join(mb.hint("merge"), "v")
         .where(haversine_m("lon_a", "lat_a", "lon_b", "lat_b") <= radius_m)
         .select("u", "v")
         .distinct()

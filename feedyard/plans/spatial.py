@@ -36,9 +36,9 @@ def disruption_clusters(silver: DataFrame, link_m: float = LINK_M) -> DataFrame:
     p = positions(silver).select("id", "lon", "lat")
     members, links = cell_links(p, "id", "lon", "lat", link_m)
     comp = connected_components(members.select(F.col("cube_key").alias("node")).distinct(), links)
-    member = members.join(comp, members["cube_key"] == comp["node"]).select("id", F.col("root").alias("cluster_id"))
+    member = members.join(comp.hint("merge"), members["cube_key"] == comp["node"]).select("id", F.col("root").alias("cluster_id"))
     sizes = member.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return member.join(sizes, "cluster_id").select("id", "cluster_id", "cluster_size")
+    return member.join(sizes.hint("merge"), "cluster_id").select("id", "cluster_id", "cluster_size")
 
 
 def run_disruption_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:

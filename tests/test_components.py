@@ -2,7 +2,7 @@
 
 import random
 
-from feedyard.operators.components import connected_components
+from feedyard.operators.components import _large_star, _small_star, connected_components
 
 
 def _expected(n, edges):
@@ -36,3 +36,9 @@ def test_random_paths_and_sparse_graphs(spark):
         ids = rng.sample(range(n), n)
         edges = [(a, b) for a, b in zip(ids, ids[1:]) if rng.random() < 0.85] + [(rng.randrange(n), rng.randrange(n)) for _ in range(3)]
         assert _components(spark, n, edges) == _expected(n, edges)
+
+
+def test_a_round_gathers_no_edges_in_the_driver(spark):
+    edges = spark.range(3).selectExpr("id AS u", "id + 1 AS v")
+    for step in (_large_star, _small_star):
+        assert "Broadcast" not in step(edges)._jdf.queryExecution().executedPlan().toString()
