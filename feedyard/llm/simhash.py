@@ -5,7 +5,8 @@ have it.  Two fingerprints at most ``2k + 1`` bits apart differ in at most
 ``k`` bits of one of their halves.  So each fingerprint emits, for either half,
 all variants within ``k`` bits (half the radius); rows meet on equal variants
 with the plain halves, and the whole fingerprints of those that meet are
-compared.  Equal fingerprints are one row before any of this.
+compared.  Equal fingerprints are one row before any of this.  All joins sort
+and merge, so that no side of them is gathered in the driver's memory.
 """
 
 from __future__ import annotations
@@ -64,7 +65,7 @@ def links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     left = prints.select(F.col("fp").alias("a"), keyed([0])).select("a", "k.half", "k.bits")
     right = prints.select(F.col("fp").alias("b"), keyed(flips)).select("b", "k.half", "k.bits")
     near = (F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)
-    met = left.join(right, (left["half"] == right["half"]) & (left["bits"] == right["bits"]) & near)
+    met = left.join(right.hint("merge"), (left["half"] == right["half"]) & (left["bits"] == right["bits"]) & near)
     return met.select("a", "b").distinct()
 
 
@@ -73,11 +74,11 @@ def _grouped(prints: DataFrame, max_bits: int) -> DataFrame:
     nodes = reliable_checkpoint(prints.groupBy("fp").agg(F.min("doc_id").alias("node")))
     found = reliable_checkpoint(links(nodes.select("fp"), max_bits))
     named = nodes.where("node is not null")
-    edges = found.join(named.select(F.col("fp").alias("a"), F.col("node").alias("u")), "a").join(
-        named.select(F.col("fp").alias("b"), F.col("node").alias("v")), "b"
+    edges = found.join(named.select(F.col("fp").alias("a"), F.col("node").alias("u")).hint("merge"), "a").join(
+        named.select(F.col("fp").alias("b"), F.col("node").alias("v")).hint("merge"), "b"
     )
     roots = connected_components(named.select("node").distinct(), edges.select("u", "v"))
-    return nodes.join(roots, "node", "left").select("fp", F.col("root").alias("component_id"))
+    return nodes.join(roots.hint("merge"), "node", "left").select("fp", F.col("root").alias("component_id"))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
@@ -88,7 +89,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     the component of an equal fingerprint, or have none.
     """
     prints = reliable_checkpoint(docs.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("fp")))
-    return prints.join(_grouped(prints, max_bits), "fp").select("doc_id", "fp", "component_id")
+    return prints.join(_grouped(prints, max_bits).hint("merge"), "fp").select("doc_id", "fp", "component_id")
 
 
 def keep_one(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:

@@ -35,6 +35,10 @@ def test_links_find_every_pair_within_the_radius(spark):
     assert {tuple(r) for r in found.collect()} == near
 
 
+def test_links_gather_no_fingerprints_in_the_driver(spark):
+    assert "Broadcast" not in simhash.links(spark.range(3).selectExpr("id AS fp"))._jdf.queryExecution().executedPlan().toString()
+
+
 def test_near_duplicates_and_the_one_kept(spark):
     base = _words(1, 400)
     near = base[:200] + ["changed"] + base[201:]
