@@ -106,12 +106,12 @@ def keep_one(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int
     groups = _grouped(prints.select("doc_id", "fp"), max_bits)
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "fp", *keys)).alias("first")
     kept = (
-        prints.join(groups, "fp")
+        prints.join(groups.hint("merge"), "fp")
         .groupBy(F.coalesce("component_id", "fp").alias("g"), F.col("component_id").isNull().alias("alone"))
         .agg(first)
         .select("first._row1", "first._row2")
     )
-    found = docs.withColumns(keys).join(kept, list(keys), "left_semi")
+    found = docs.withColumns(keys).join(kept.hint("merge"), list(keys), "left_semi")
     return found.dropDuplicates(list(keys)).select(*docs.columns)
 
 
