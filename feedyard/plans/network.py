@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -14,6 +16,8 @@ from feedyard.session import read_table, written
 
 
 SEGMENT = ["lineId", "direction", "from_station", "to_station"]
+#: Predictions that one task sorts and groups; more of them make more tasks, not larger ones.
+PER_TASK = 250_000
 
 
 def segment_trips(bus: DataFrame) -> DataFrame:
@@ -21,10 +25,13 @@ def segment_trips(bus: DataFrame) -> DataFrame:
 
     Rows move once, by file and vehicle: finding a stop's earliest time and
     the stop after it both work within a vehicle's predictions of one file.
+    The number of tasks follows that of the predictions, so the memory of each
+    stays as it is when the table grows.
     """
     trip = ["source_file", "lineId", "direction", "vehicleId"]
     rows = bus.where(F.col("timeToStation") >= 0).select(*trip, F.trim("stationName").alias("from_station"), "timeToStation")
-    times = rows.dropna().repartition(*trip).groupBy(*trip, "from_station").agg(F.min("timeToStation").alias("t"))
+    tasks = max(bus.sparkSession.sparkContext.defaultParallelism, math.ceil(bus.count() / PER_TASK))
+    times = rows.dropna().repartition(tasks, *trip).groupBy(*trip, "from_station").agg(F.min("timeToStation").alias("t"))
     ahead = Window.partitionBy(*trip).orderBy("t", "from_station")
     return times.withColumns(
         {"to_station": F.lead("from_station").over(ahead), "seconds": F.lead("t").over(ahead) - F.col("t")}

@@ -37,3 +37,13 @@ def test_delays_compare_trips_during_works_with_others(spark):
     silver = spark.createDataFrame(works, "location string, startDateTime string, endDateTime string")
     got = [tuple(r) for r in network.disruption_bus_delays(bus, silver).collect()]
     assert got == [("1", "inbound", "High Street / Market", "Station", 1, 2, 100.0, 70.0, 30.0)]
+
+
+def test_more_predictions_make_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(network, "PER_TASK", 10)
+    # Predictions made up for the test: 100 vehicles with four stops each.
+    rows = [("bus_20300101_080000.jsonl", str(i % 100), "1", "inbound", str(i), i) for i in range(400)]
+    bus = spark.createDataFrame(rows, "source_file string, vehicleId string, lineId string, direction string, stationName string, timeToStation long")
+    trips = network.segment_trips(bus)
+    assert trips.rdd.getNumPartitions() == 40
+    assert trips.count() == 300
