@@ -51,6 +51,41 @@ def _initial(current: DataFrame, policy: str) -> DataFrame:
     return current.select(*SILVER_COLUMNS, last.alias("_last"), F.lit(None).cast(order).alias("_first"))
 
 
+def merged_rows(base: DataFrame, accepted: DataFrame, policy: str) -> DataFrame:
+    """Rows of ``base`` after the accepted files, in one pass over both.
+
+    Adds ``_changed``, true for rows that the files insert or change, and
+    ``_old``, the row of ``base`` that one of these replaces, if any.
+    """
+    if policy not in POLICIES:
+        raise ValueError(f"unknown policy {policy}")
+    order = F.struct(F.col("snapshot_ts" if policy in ("poll_time", "replay") else "landed_at").alias("at"), "source_file")
+    batch = accepted.groupBy("id").agg(
+        F.max(F.struct(order.alias("order"), "snapshot_ts", *ROAD_VALUE_FIELDS)).alias("new"),
+        F.min(F.struct(order.alias("order"), *ROAD_FROZEN_FIELDS)).alias("start"),
+    )
+    both = batch.join(base.select("id", F.struct(*base.columns).alias("old")), "id", "full")
+    known, last, new = F.col("old").isNotNull(), F.col("old._last"), F.col("new.order")
+    # A starting row names no file; an equal poll time does not replace it.
+    tie = (new["at"] == last["at"]) & last["source_file"].isNotNull() & (new["source_file"] > last["source_file"])
+    untimed = last["at"].isNull() & new["at"].isNotNull()
+    touched = F.col("new").isNotNull()
+    later = touched & (last.isNull() | untimed | F.coalesce((new["at"] > last["at"]) | tie, F.lit(False)))
+    newest = lambda c, source: F.when(later, source).otherwise(F.col(f"old.{c}")).alias(c)
+    # Null, so not earlier, for rows of the starting table.
+    earlier = touched & (~known | (F.col("start.order") < F.col("old._first")))
+    first = lambda c, source: F.when(earlier, source).otherwise(F.col(f"old.{c}")).alias(c)
+    frozen = ROAD_FROZEN_FIELDS if policy == "partial" else []
+    values = [first(c, F.col(f"start.{c}")) if c in frozen else newest(c, F.col(f"new.{c}")) for c in ROAD_VALUE_FIELDS]
+    began = first("_first", F.col("start.order"))
+    changed = later | F.coalesce(earlier, F.lit(False))
+    rows = both.select(
+        "id", *values, newest("extracted_at", F.col("new.snapshot_ts")), newest("_last", new), began,
+        changed.alias("_changed"), F.when(changed, F.col("old")).alias("_old"),
+    )
+    return rows.select(*SILVER_COLUMNS, *HIDDEN, "_changed", "_old")
+
+
 def changed_rows(base: DataFrame, accepted: DataFrame, policy: str) -> DataFrame:
     """Rows of ``base``'s columns for every id that the accepted files insert or change."""
     if policy not in POLICIES:
@@ -154,15 +189,16 @@ def apply_batch_with_summary(spark: SparkSession, batch: DataFrame, batch_id: in
     try:
         accepted = _split(batch, out, batch_id)
         base = table.read_or(_initial(current, "arrival"), before=batch_id)
-        changed = changed_rows(base, accepted, "arrival").persist()
-        before = base.join(changed.select("id"), "id", "left_semi")
+        rows = merged_rows(base, accepted, "arrival").persist()
+        changed = rows.where("_changed")
+        before = changed.where("_old is not null").select("_old.*")
         delta = _contributions(before, -1).unionByName(_contributions(changed, 1))
         state = summary.read_or(summary_state(current), before=batch_id).unionByName(delta).groupBy(*KEYS).agg(
             F.sum("n").alias("n"), F.sum("sum_us").alias("sum_us")
         ).where(F.col("n") != 0)
-        table.write(base.join(changed.select("id"), "id", "left_anti").unionByName(changed), batch_id)
+        table.write(rows.select(*SILVER_COLUMNS, *HIDDEN), batch_id)
         summary.write(state, batch_id)
-        changed.unpersist()
+        rows.unpersist()
     finally:
         batch.unpersist()
 
