@@ -86,34 +86,6 @@ def merged_rows(base: DataFrame, accepted: DataFrame, policy: str) -> DataFrame:
     return rows.select(*SILVER_COLUMNS, *HIDDEN, "_changed", "_old")
 
 
-def changed_rows(base: DataFrame, accepted: DataFrame, policy: str) -> DataFrame:
-    """Rows of ``base``'s columns for every id that the accepted files insert or change."""
-    if policy not in POLICIES:
-        raise ValueError(f"unknown policy {policy}")
-    order = F.struct(F.col("snapshot_ts" if policy in ("poll_time", "replay") else "landed_at").alias("at"), "source_file")
-    batch = accepted.groupBy("id").agg(
-        F.max(F.struct(order.alias("order"), "snapshot_ts", *ROAD_VALUE_FIELDS)).alias("new"),
-        F.min(F.struct(order.alias("order"), *ROAD_FROZEN_FIELDS)).alias("start"),
-    )
-    held = base.join(batch.select("id"), "id", "left_semi").select("id", F.struct(*base.columns).alias("old"))
-    both = batch.join(held, "id", "left")
-    known, last, new = F.col("old").isNotNull(), F.col("old._last"), F.col("new.order")
-    # A starting row names no file; an equal poll time does not replace it.
-    tie = (new["at"] == last["at"]) & last["source_file"].isNotNull() & (new["source_file"] > last["source_file"])
-    untimed = last["at"].isNull() & new["at"].isNotNull()
-    later = last.isNull() | untimed | F.coalesce((new["at"] > last["at"]) | tie, F.lit(False))
-    newest = lambda c, source: F.when(later, source).otherwise(F.col(f"old.{c}")).alias(c)
-    # Null, so not earlier, for rows of the starting table.
-    earlier = ~known | (F.col("start.order") < F.col("old._first"))
-    first = lambda c, source: F.when(earlier, source).otherwise(F.col(f"old.{c}")).alias(c)
-    frozen = ROAD_FROZEN_FIELDS if policy == "partial" else []
-    values = [first(c, F.col(f"start.{c}")) if c in frozen else newest(c, F.col(f"new.{c}")) for c in ROAD_VALUE_FIELDS]
-    began = first("_first", F.col("start.order"))
-    changes = later | F.coalesce(earlier, F.lit(False))
-    rows = both.where(changes).select("id", *values, newest("extracted_at", F.col("new.snapshot_ts")), newest("_last", new), began)
-    return rows.select(*SILVER_COLUMNS, *HIDDEN)
-
-
 def apply_batch(
     spark: SparkSession, batch: DataFrame, batch_id: int, out: str, policy: str, current: DataFrame
 ) -> None:
@@ -127,8 +99,7 @@ def apply_batch(
     try:
         accepted = _split(batch, out, batch_id)
         base = table.read_or(_initial(current, policy), before=batch_id)
-        changed = changed_rows(base, accepted, policy)
-        table.write(base.join(changed.select("id"), "id", "left_anti").unionByName(changed), batch_id)
+        table.write(merged_rows(base, accepted, policy).select(*SILVER_COLUMNS, *HIDDEN), batch_id)
     finally:
         batch.unpersist()
 
