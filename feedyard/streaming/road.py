@@ -60,9 +60,10 @@ def merged_rows(base: DataFrame, accepted: DataFrame, policy: str) -> DataFrame:
     if policy not in POLICIES:
         raise ValueError(f"unknown policy {policy}")
     order = F.struct(F.col("snapshot_ts" if policy in ("poll_time", "replay") else "landed_at").alias("at"), "source_file")
+    frozen = ROAD_FROZEN_FIELDS if policy == "partial" else []
     batch = accepted.groupBy("id").agg(
         F.max(F.struct(order.alias("order"), "snapshot_ts", *ROAD_VALUE_FIELDS)).alias("new"),
-        F.min(F.struct(order.alias("order"), *ROAD_FROZEN_FIELDS)).alias("start"),
+        F.min(F.struct(order.alias("order"), *frozen)).alias("start"),
     )
     both = batch.join(base.select("id", F.struct(*base.columns).alias("old")), "id", "full")
     known, last, new = F.col("old").isNotNull(), F.col("old._last"), F.col("new.order")
@@ -75,7 +76,6 @@ def merged_rows(base: DataFrame, accepted: DataFrame, policy: str) -> DataFrame:
     # Null, so not earlier, for rows of the starting table.
     earlier = touched & (~known | (F.col("start.order") < F.col("old._first")))
     first = lambda c, source: F.when(earlier, source).otherwise(F.col(f"old.{c}")).alias(c)
-    frozen = ROAD_FROZEN_FIELDS if policy == "partial" else []
     values = [first(c, F.col(f"start.{c}")) if c in frozen else newest(c, F.col(f"new.{c}")) for c in ROAD_VALUE_FIELDS]
     began = first("_first", F.col("start.order"))
     changed = later | F.coalesce(earlier, F.lit(False))
