@@ -34,9 +34,11 @@ KEYS = ["report_date", "category", "severity"]
 
 
 def _split(batch: DataFrame, out: str, batch_id: int) -> DataFrame:
-    rejected = rejected_batches(batch, "source_file")
-    rejected.write.mode("overwrite").parquet(f"{out}/rejected/batch={batch_id}")
-    return batch.join(rejected.select("source_file"), "source_file", "left_anti")
+    path = f"{out}/rejected/batch={batch_id}"
+    rejected_batches(batch, "source_file").write.mode("overwrite").parquet(path)
+    # Read back, so that the checks run once.
+    rejected = batch.sparkSession.read.schema("source_file string").parquet(path)
+    return batch.join(rejected, "source_file", "left_anti")
 
 
 #: Order of the file that last wrote a row, and of the one that first did; null for rows of the starting table.
