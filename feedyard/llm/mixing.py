@@ -19,7 +19,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedyard.session import read_table, reliable_checkpoint
+from feedyard.session import read_table, reliable_checkpoint, written
 
 BLOCKS = 1024
 MAX_REPEATS = 2.0
@@ -135,7 +135,9 @@ def mixed(
 
 def run_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents a training run reads, in which order, for the mixed weights."""
-    found = mixed(read_table(spark, tables_dir, "documents"))
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "source", n_tokens(F.col("text")).alias("n_tokens"))
+    # Counting takes most of the time, and the counts are needed twice.
+    found = mixed(written(docs, "token_counts"), tokens=F.col("n_tokens"))
     return found.select(
         "doc_id",
         "source",

@@ -197,6 +197,11 @@ def test_mixture_counts_text_without_blanks(spark):
     assert counted.where("source = 'dense'").count() == pytest.approx(400, rel=0.1)
 
 
+def test_tokens_are_counted_once(spark, sf0001):
+    plan = mixing.run_mixture(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "regexp" not in plan
+
+
 def test_any_beginning_of_the_reading_order_holds_the_weights(spark):
     parts = [_docs(spark, ["one two three four"] * n, s).withColumn("doc_id", F.col("doc_id") + 10_000 * i) for i, (s, n) in enumerate([("a", 6000), ("b", 2000)])]
     clash = {c: F.lit("clash") for c in ("turn", "weight", "s", "passes", "until", "pass", "place", "block", "row", "own")}
