@@ -16,26 +16,36 @@ from feedyard.session import read_table, written
 
 
 SEGMENT = ["lineId", "direction", "from_station", "to_station"]
+TRIP = ["source_file", "lineId", "direction", "vehicleId"]
 #: Predictions that one task sorts and groups; more of them make more tasks, not larger ones.
 PER_TASK = 250_000
 
 
+def tasks_for(bus: DataFrame) -> int:
+    """How many tasks share the predictions, so that the memory of each stays as it is when the table grows."""
+    return max(bus.sparkSession.sparkContext.defaultParallelism, math.ceil(bus.count() / PER_TASK))
+
+
+def stop_times(bus: DataFrame, tasks: int, *keys: str) -> DataFrame:
+    """The earliest time ``t`` at which each vehicle of a file is predicted at a stop, dealt over tasks by ``keys``."""
+    rows = bus.where(F.col("timeToStation") >= 0).select(*TRIP, F.trim("stationName").alias("from_station"), "timeToStation")
+    return rows.dropna().repartition(tasks, *keys).groupBy(*TRIP, "from_station").agg(F.min("timeToStation").alias("t"))
+
+
+def to_next_stop(times: DataFrame, *carried: str) -> DataFrame:
+    """Add the stop after each one and the ``seconds`` to it, and as ``next_<name>`` what it has in the ``carried`` columns."""
+    ahead = Window.partitionBy(*TRIP).orderBy("t", "from_station")
+    found = {"to_station": F.lead("from_station").over(ahead), "seconds": F.lead("t").over(ahead) - F.col("t")}
+    return times.withColumns(found | {f"next_{c}": F.lead(c).over(ahead) for c in carried}).where("to_station is not null")
+
+
 def segment_trips(bus: DataFrame) -> DataFrame:
     """Single vehicles' predicted ``seconds`` between stops that they reach one after the other.
 
     Rows move once, by file and vehicle: finding a stop's earliest time and
     the stop after it both work within a vehicle's predictions of one file.
-    The number of tasks follows that of the predictions, so the memory of each
-    stays as it is when the table grows.
     """
-    trip = ["source_file", "lineId", "direction", "vehicleId"]
-    rows = bus.where(F.col("timeToStation") >= 0).select(*trip, F.trim("stationName").alias("from_station"), "timeToStation")
-    tasks = max(bus.sparkSession.sparkContext.defaultParallelism, math.ceil(bus.count() / PER_TASK))
-    times = rows.dropna().repartition(tasks, *trip).groupBy(*trip, "from_station").agg(F.min("timeToStation").alias("t"))
-    ahead = Window.partitionBy(*trip).orderBy("t", "from_station")
-    return times.withColumns(
-        {"to_station": F.lead("from_station").over(ahead), "seconds": F.lead("t").over(ahead) - F.col("t")}
-    ).where("to_station is not null")
+    return to_next_stop(stop_times(bus, tasks_for(bus), *TRIP))
 
 
 def bus_segment_times(bus: DataFrame) -> DataFrame:
@@ -115,25 +125,30 @@ def disrupted_stops(visits: DataFrame, silver: DataFrame) -> DataFrame:
 def disruption_bus_delays(bus: DataFrame, silver: DataFrame) -> DataFrame:
     """Mean running times between two stops with and without a disruption on the street of either.
 
-    Only segments with trips of both kinds are listed.  Trips with equal
-    segment, time and running time collapse before they meet the disruptions.
+    Only segments with trips of both kinds are listed.  Stops are marked
+    before trips are made of them, so trips go straight into the sums of their
+    segment, which are few.  Times and marks meet in as many tasks as the
+    predictions need.
     """
-    trips = segment_trips(bus).withColumn("ts", snapshot_ts("source_file")).where("ts is not null")
-    trips = written(trips.groupBy(*SEGMENT, "ts", "seconds").agg(F.count("*").alias("n")), "segment_trips")
-    visits = trips.select("ts", F.explode(F.array("from_station", "to_station")).alias("stop")).distinct()
-    hit = written(disrupted_stops(visits, silver), "disrupted_stops")
-    for end in ("from_station", "to_station"):
-        met = hit.select("ts", F.col("stop").alias(end), F.lit(True).alias(f"{end}_hit"))
-        trips = trips.join(met, ["ts", end], "left")
-    disrupted = F.coalesce("from_station_hit", "to_station_hit", F.lit(False))
+    names = bus.where(F.col("timeToStation") >= 0).select("source_file", F.trim("stationName").alias("from_station"))
+    # Stored, so that the stamp is read from one name of each stop and file and not from every row.
+    visits = written(names.dropna().distinct(), "visited_stops").withColumn("ts", snapshot_ts("source_file")).where("ts is not null")
+    hit = disrupted_stops(visits.select("ts", F.col("from_station").alias("stop")).distinct(), silver)
+    hit = hit.select("ts", F.col("stop").alias("from_station"), F.lit(True).alias("hit"))
+    place = ["source_file", "from_station"]
+    marks = visits.join(hit, ["ts", "from_station"], "left").select(*place, F.coalesce("hit", F.lit(False)).alias("hit"))
+    tasks = tasks_for(bus)
+    times = stop_times(bus, tasks, *place).join(marks.repartition(tasks, *place).hint("merge"), place)
+    trips = to_next_stop(times.repartition(tasks, *TRIP), "hit")
+    disrupted = F.col("hit") | F.col("next_hit")
 
     def total(value: Column, kind: Column) -> Column:
         return F.sum(F.when(kind, value).otherwise(0))
 
-    n, seconds = F.col("n"), F.col("n") * F.col("seconds")
+    one, seconds = F.lit(1), F.col("seconds")
     sums = trips.groupBy(*SEGMENT).agg(
-        total(n, disrupted).alias("disrupted_trips"),
-        total(n, ~disrupted).alias("clear_trips"),
+        total(one, disrupted).alias("disrupted_trips"),
+        total(one, ~disrupted).alias("clear_trips"),
         total(seconds, disrupted).alias("disrupted_sum"),
         total(seconds, ~disrupted).alias("clear_sum"),
     )

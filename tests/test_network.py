@@ -1,5 +1,7 @@
 """Reports on the bus network, feed outages and fact activity, checked against DuckDB SQL."""
 
+import re
+
 import pytest
 
 from feedyard.plans import facts, feeds, network
@@ -47,3 +49,14 @@ def test_more_predictions_make_more_tasks(spark, monkeypatch):
     trips = network.segment_trips(bus)
     assert trips.rdd.getNumPartitions() == 40
     assert trips.count() == 300
+
+
+def test_delays_deal_predictions_over_as_many_tasks_as_they_need(spark, monkeypatch):
+    monkeypatch.setattr(network, "PER_TASK", 10)
+    # Predictions made up for the test: 100 vehicles with four stops each.
+    rows = [("bus_20300101_080000.jsonl", str(i % 100), "1", "inbound", str(i), i) for i in range(400)]
+    bus = spark.createDataFrame(rows, "source_file string, vehicleId string, lineId string, direction string, stationName string, timeToStation long")
+    silver = spark.createDataFrame([], "location string, startDateTime string, endDateTime string")
+    plan = network.disruption_bus_delays(bus, silver)._jdf.queryExecution().executedPlan().toString()
+    # Times of stops, their marks, and both together by vehicle.
+    assert re.findall(r"hashpartitioning\(source_file.*, (\d+)\), REPARTITION_BY_NUM", plan) == ["40"] * 3
